@@ -7,11 +7,16 @@ Jobs whose result is a layer relation also store it in its schema (``silver``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmarts.plans import gold, silver
-from clickmarts.sources import catalog
-from clickmarts.sources.tables import raw_events
+from clickmarts.operators import checks
+from clickmarts.plans import gold, publish, quality, silver
+from clickmarts.session import job_folder
+from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
+from clickmarts.sources.tables import raw_events, read_table, shop_events
 
 
 # ------------------------------------------------------------------- silver
@@ -129,3 +134,110 @@ def category_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_recency_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, events, _, _, sessions = _inputs(spark, data_dir)
     return gold.session_recency_ranking(events, sessions)
+
+
+# ----------------------------------------------------------- column profiles
+
+def profile_raw_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_raw_columns(read_table(spark, data_dir, "event_text_rows"))
+
+
+def profile_landed_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_landed_events(shop_events(spark, data_dir))
+
+
+# ----------------------------------------------------------- declared tests
+
+def check_event_id_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = silver.silver_events(raw_events(spark, data_dir))
+    return checks.check_unique(fact, "event_id")
+
+
+def check_event_id_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The id is NULL exactly when the time is, so the check needs no numbering.
+    fact = silver.valid_events(raw_events(spark, data_dir)).where(F.col("event_time").isNull())
+    return fact.select(F.lit(None).cast("string").alias("event_id"), "user_session", "event_time",
+                       "event_type", "product_id")
+
+
+def check_product_id_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_unique(silver.silver_product(raw_events(spark, data_dir)), "product_id")
+
+
+def check_raw_session_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_not_null(shop_events(spark, data_dir), "user_session")
+
+
+def run_declared_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.run_declared_tests(silver.silver_events(raw_events(spark, data_dir)), spark)
+
+
+# ---------------------------------------------------------- quality reports
+
+def duplicate_row_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_row_report(shop_events(spark, data_dir))
+
+
+def event_type_conformance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_type_conformance(shop_events(spark, data_dir))
+
+
+def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_report(shop_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- ingestion
+
+def load_typed_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows stored as bronze.typed_events; rejects as bronze.event_row_quarantine."""
+    text_rows = read_table(spark, data_dir, "event_text_rows")
+    catalog.store_table(text_events.quarantine_event_rows(text_rows), "bronze", "event_row_quarantine")
+    return catalog.store_table(text_events.load_typed_events(text_rows), "bronze", "typed_events")
+
+
+def quarantine_event_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_events.quarantine_event_rows(read_table(spark, data_dir, "event_text_rows"))
+
+
+def ingest_event_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every archive once, land its rows in the archive bronze store by
+    the month named in the member, and store unreadable archives apart."""
+    decoded = archives.decode_archives(read_table(spark, data_dir, "event_archives"))
+    decoded = decoded.checkpoint(eager=True)
+    catalog.store_table(archives.archive_quarantine(decoded), "bronze", "archive_quarantine")
+    rows = archives.typed_archive_rows(decoded)
+    landed = rows.withColumn("source_file", F.concat(archives.member_month(), F.lit(".csv")))
+    bronze.land_months(landed.drop("archive_path", "member_name"),
+                       job_folder(spark, "bronze/archive_events"))
+    return rows
+
+
+def land_bronze_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze.land_months(shop_events(spark, data_dir), job_folder(spark, "bronze/shop_events"))
+
+
+def ingest_previous_month_job(spark: SparkSession, data_dir: str,
+                              run_date: dt.date = dt.date(2026, 2, 1)) -> DataFrame:
+    return bronze.select_previous_month(shop_events(spark, data_dir), run_date)
+
+
+def resolve_run_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze.resolve_run_months(read_table(spark, data_dir, "dag_runs"))
+
+
+def restart_failed_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze.restart_failed_months(read_table(spark, data_dir, "dag_runs"))
+
+
+def flatten_export_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every export line, tagged with its file path, in one fresh landing
+    folder, and list the landed files."""
+    landing = job_folder(spark, "landing/export_lines", fresh=True)
+    export_tree.land_export_lines(read_table(spark, data_dir, "event_text_rows"), landing)
+    return export_tree.file_inventory(spark.read.parquet(landing))
+
+
+# ------------------------------------------------------------------- publish
+
+def publish_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.publish_layers(raw_events(spark, data_dir))
