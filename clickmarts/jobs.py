@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import gold, publish, quality, silver
+from clickmarts.plans import analytics, approximate, gold, publish, quality, silver
 from clickmarts.session import job_folder
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
@@ -241,3 +241,71 @@ def flatten_export_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_layers(raw_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.session_summary(shop_events(spark, data_dir))
+
+
+def conversion_funnel_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.conversion_funnel_daily(shop_events(spark, data_dir))
+
+
+def cart_abandonment_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cart_abandonment_by_month(shop_events(spark, data_dir))
+
+
+def brand_monthly_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.brand_monthly_purchases(shop_events(spark, data_dir))
+
+
+def hourly_traffic_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_traffic_profile(shop_events(spark, data_dir))
+
+
+def product_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_price_history(shop_events(spark, data_dir))
+
+
+def top_products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(shop_events(spark, data_dir))
+
+
+def user_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.user_rfm(shop_events(spark, data_dir))
+
+
+def monthly_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_cohort_retention(shop_events(spark, data_dir))
+
+
+def event_type_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.event_type_transitions(shop_events(spark, data_dir))
+
+
+# -------------------------------------------------------------- approximate
+
+def approx_daily_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_unique_users(shop_events(spark, data_dir))
+
+
+def approx_distinct_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_profile(shop_events(spark, data_dir))
+
+
+def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_price_quantiles(shop_events(spark, data_dir))
+
+
+def approx_heavy_hitter_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_heavy_hitter_products(shop_events(spark, data_dir))
+
+
+def approx_sessions_per_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_sessions_per_brand(shop_events(spark, data_dir))
+
+
+def sample_events_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.sample_events_by_type(shop_events(spark, data_dir), seed=42)
