@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import analytics, approximate, gold, publish, quality, silver
+from clickmarts.plans import analytics, approximate, gold, maintenance, publish, quality, silver
 from clickmarts.session import job_folder
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
@@ -309,3 +309,29 @@ def approx_sessions_per_brand_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def sample_events_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.sample_events_by_type(shop_events(spark, data_dir), seed=42)
+
+
+# -------------------------------------------------------------- maintenance
+
+def merge_session_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every delivered month, one at a time, into a fresh stored rollup."""
+    events = shop_events(spark, data_dir)
+    state = job_folder(spark, "marts/session_rollup", fresh=True)
+    name = "session_rollup_" + state.rsplit("-", 1)[-1]
+    result = None
+    for source_file in maintenance.delivered_files(events):
+        month = events.where(F.col("source_file") == F.lit(source_file))
+        result = maintenance.merge_session_month(month, state, "marts", name)
+    return result if result is not None else analytics.session_summary(events)
+
+
+def upsert_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every delivered month, one at a time, into a fresh versioned dimension."""
+    events = shop_events(spark, data_dir)
+    state = job_folder(spark, "marts/product_price_dimension", fresh=True)
+    name = "product_price_dimension_" + state.rsplit("-", 1)[-1]
+    result = None
+    for source_file in maintenance.delivered_files(events):
+        month = events.where(F.col("source_file") == F.lit(source_file))
+        result = maintenance.merge_product_month(month, state, "marts", name)
+    return result if result is not None else maintenance.product_price_dimension(events)
