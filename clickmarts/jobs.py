@@ -17,6 +17,7 @@ from clickmarts.plans import analytics, approximate, gold, maintenance, publish,
 from clickmarts.session import job_folder
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
+from clickmarts.streaming import events as streaming
 
 
 # ------------------------------------------------------------------- silver
@@ -335,3 +336,53 @@ def upsert_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFram
         month = events.where(F.col("source_file") == F.lit(source_file))
         result = maintenance.merge_product_month(month, state, "marts", name)
     return result if result is not None else maintenance.product_price_dimension(events)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _shop_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.event_stream(spark, data_dir, "shop_events.parquet")
+
+
+def _stream_state(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh output folder and checkpoint for one run of a streaming job."""
+    root = job_folder(spark, f"streams/{name}", fresh=True)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_land_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_state(spark, "land_events")
+    return streaming.land_event_stream(_shop_event_stream(spark, data_dir), out, checkpoint)
+
+
+def stream_dedup_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_state(spark, "dedup_events")
+    return streaming.dedup_event_stream(_shop_event_stream(spark, data_dir), out, checkpoint)
+
+
+def stream_daily_event_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_state(spark, "daily_event_counts")
+    name = "daily_event_counts_" + out.split("run-")[-1].split("/")[0]
+    return streaming.daily_event_counts(_shop_event_stream(spark, data_dir), "streams", name, checkpoint)
+
+
+def stream_brand_purchase_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_state(spark, "brand_purchase_totals")
+    name = "brand_purchase_totals_" + out.split("run-")[-1].split("/")[0]
+    return streaming.brand_purchase_totals(_shop_event_stream(spark, data_dir), "streams", name, checkpoint)
+
+
+def stream_product_views_sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_state(spark, "product_views_sliding")
+    name = "product_views_sliding_" + out.split("run-")[-1].split("/")[0]
+    return streaming.product_views_sliding(_shop_event_stream(spark, data_dir), "streams", name, checkpoint)
+
+
+def stream_watermarked_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_state(spark, "watermarked_hourly_counts")
+    return streaming.watermarked_hourly_counts(_shop_event_stream(spark, data_dir), out, checkpoint)
+
+
+def stream_activity_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_state(spark, "activity_sessions")
+    return streaming.stream_activity_sessions(_shop_event_stream(spark, data_dir), out, checkpoint)
