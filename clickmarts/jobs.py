@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import analytics, approximate, gold, maintenance, publish, quality, silver
+from clickmarts.plans import analytics, approximate, gold, graph, maintenance, publish, quality, silver
 from clickmarts.session import job_folder
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
@@ -386,3 +386,13 @@ def stream_watermarked_hourly_counts_job(spark: SparkSession, data_dir: str) ->
 def stream_activity_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_state(spark, "activity_sessions")
     return streaming.stream_activity_sessions(_shop_event_stream(spark, data_dir), out, checkpoint)
+
+
+# -------------------------------------------------------------------- graphs
+
+def shared_session_user_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.shared_session_user_groups(shop_events(spark, data_dir))
+
+
+def coview_product_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.coview_product_rank(shop_events(spark, data_dir))
