@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import analytics, approximate, gold, graph, maintenance, publish, quality, silver
+from clickmarts.plans import (analytics, approximate, gold, graph, learning, maintenance, publish,
+                              quality, silver)
 from clickmarts.session import job_folder
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
@@ -396,3 +397,17 @@ def shared_session_user_groups_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def coview_product_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.coview_product_rank(shop_events(spark, data_dir))
+
+
+# ------------------------------------------------------------------ learning
+
+def purchase_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.purchase_propensity(shop_events(spark, data_dir))
+
+
+def user_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.user_segments(shop_events(spark, data_dir))
+
+
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.product_recommendations(shop_events(spark, data_dir))
