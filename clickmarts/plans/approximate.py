@@ -3,8 +3,9 @@
 Each estimate comes from a mergeable sketch that Spark builds per task and
 merges on the way to the result, so no exact per-value count is shuffled:
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``) at 1% relative
-  standard error;
+* distinct counts: HyperLogLog sketches (``hll_sketch_agg``, 2^14 buckets,
+  about 0.8% relative standard error, exact for small counts); the sketches
+  are binary values that can also be stored and unioned later;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) with a rank
   error of 1/10000;
 * heavy hitters: a frequent-items sketch (``approx_top_k``) whose count error
@@ -16,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, ShortType, TimestampType
+
 from clickmarts.functions import columns as C
 from clickmarts.schema import LANDED_COLUMNS
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the number of buckets of the distinct-count sketches.
+HLL_LG_BUCKETS = 14
 # Rank accuracy of the quantile summaries (1 / accuracy relative rank error).
 QUANTILE_ACCURACY = 10_000
 # Items the frequent-items sketch tracks; its count error is at most about
@@ -28,11 +31,31 @@ QUANTILE_ACCURACY = 10_000
 TRACKED_ITEMS = 10_000
 
 
+def _sketch_key(df: DataFrame, name: str) -> F.Column:
+    """A value the sketch accepts (integer, string or binary) that is equal for
+    equal values of ``name``: timestamps as microseconds, floating values as
+    text with zero's sign dropped."""
+    dtype = df.schema[name].dataType
+    column = F.col(name)
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(column)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.when(column == 0, F.lit(0.0)).otherwise(column.cast("double")).cast("string")
+    if isinstance(dtype, (IntegerType, ShortType, ByteType)):
+        return column.cast("bigint")
+    return column
+
+
+def approx_distinct(df: DataFrame, name: str) -> F.Column:
+    """Aggregate: estimated number of distinct non-NULL values of ``name``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(df, name), HLL_LG_BUCKETS)).cast("double")
+
+
 def approx_daily_unique_users(events: DataFrame) -> DataFrame:
     """Estimated distinct users per UTC date (rows with a user and a time)."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     return (rows.groupBy(C.event_date().alias("event_date"))
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_users")))
+            .agg(approx_distinct(rows, "user_id").alias("approx_users")))
 
 
 def approx_distinct_profile(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -43,7 +66,7 @@ def approx_distinct_profile(events: DataFrame, columns: list[str] | None = None)
     """
     names = list(columns or LANDED_COLUMNS)
     wide = events.agg(*[
-        F.struct(F.approx_count_distinct(n, DISTINCT_RSD).cast("double").alias("approx_distinct"),
+        F.struct(approx_distinct(events, n).alias("approx_distinct"),
                  F.count(n).alias("non_null")).alias(f"c{i}")
         for i, n in enumerate(names)])
     long = F.explode(F.array(*[
@@ -87,7 +110,7 @@ def approx_sessions_per_brand(events: DataFrame) -> DataFrame:
     """Estimated distinct valid sessions per brand (the row's own brand)."""
     valid = events.where(C.valid_session())
     return (valid.groupBy(C.brand_or_unknown().alias("brand"))
-            .agg(F.approx_count_distinct("user_session", DISTINCT_RSD).cast("double").alias("approx_sessions")))
+            .agg(approx_distinct(valid, "user_session").alias("approx_sessions")))
 
 
 # Keep fractions of the stratified sample; every other type is kept whole.
