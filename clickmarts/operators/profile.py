@@ -70,7 +70,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None,
     counts = (df.select(pairs).select("pair.column_name", "pair.value")
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     # One zero-weight row per column, so empty inputs still list every column.
-    zero = spark.createDataFrame([(n,) for n in names], "column_name string").select(
+    zero = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("column_name")).select(
         "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
     weighted = counts.unionByName(zero)
     n, value = F.col("n"), F.col("value")

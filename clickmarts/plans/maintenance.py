@@ -37,9 +37,11 @@ def _write_ledger(df: DataFrame, path: str) -> None:
 
 
 def _current(spark: SparkSession, schema: str, name: str, ddl: str) -> DataFrame:
+    """The stored table, or an empty one of schema ``ddl`` before the first merge."""
     if spark.catalog.tableExists(f"{schema}.{name}"):
         return spark.table(f"{schema}.{name}")
-    return spark.createDataFrame([], ddl)
+    fields = [part.strip().split(" ", 1) for part in ddl.split(",")]
+    return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
 
 
 # ------------------------------------------------------------ session rollup
