@@ -29,9 +29,10 @@ from clickmarts.sources.bronze import source_month
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed events as a stream of the Parquet files in ``folder`` matching
-    ``file_glob``."""
-    reader = spark.readStream.schema(LANDED_EVENT_SCHEMA).option("pathGlobFilter", file_glob)
+    """Landed events as a stream of the Parquet files under ``folder`` (at any
+    depth) whose names match ``file_glob``."""
+    reader = (spark.readStream.schema(LANDED_EVENT_SCHEMA).option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
