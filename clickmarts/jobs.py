@@ -83,20 +83,20 @@ def gold_high_traffic_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_most_popular_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, events, product, _, _ = _inputs(spark, data_dir)
-    return catalog.store_table(gold.gold_most_popular_brand(events, product),
+    counts, product, _ = gold.one_scan_inputs(raw_events(spark, data_dir))
+    return catalog.store_table(gold.gold_most_popular_brand(counts, product),
                                "gold", "gold_most_popular_brand")
 
 
 def gold_most_popular_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, events, product, _, _ = _inputs(spark, data_dir)
-    return catalog.store_table(gold.gold_most_popular_product(events, product),
+    counts, product, _ = gold.one_scan_inputs(raw_events(spark, data_dir))
+    return catalog.store_table(gold.gold_most_popular_product(counts, product),
                                "gold", "gold_most_popular_product")
 
 
 def gold_most_popular_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, events, product, category, _ = _inputs(spark, data_dir)
-    return catalog.store_table(gold.gold_most_popular_category(events, product, category),
+    counts, product, category = gold.one_scan_inputs(raw_events(spark, data_dir))
+    return catalog.store_table(gold.gold_most_popular_category(counts, product, category),
                                "gold", "gold_most_popular_category")
 
 
@@ -119,18 +119,18 @@ def daily_event_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, events, product, _, _ = _inputs(spark, data_dir)
-    return gold.brand_ranking(events, product)
+    counts, product, _ = gold.one_scan_inputs(raw_events(spark, data_dir))
+    return gold.brand_ranking(counts, product)
 
 
 def product_name_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, events, product, _, _ = _inputs(spark, data_dir)
-    return gold.product_name_ranking(events, product)
+    counts, product, _ = gold.one_scan_inputs(raw_events(spark, data_dir))
+    return gold.product_name_ranking(counts, product)
 
 
 def category_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, events, product, category, _ = _inputs(spark, data_dir)
-    return gold.category_ranking(events, product, category)
+    counts, product, category = gold.one_scan_inputs(raw_events(spark, data_dir))
+    return gold.category_ranking(counts, product, category)
 
 
 def session_recency_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@
   single-partition window that ``row_number().over(Window.orderBy(...))``
   needs.  Rows are range-partitioned on the order (plus their input position,
   so even a key shared by a third of the rows is split across tasks), sorted
-  within each partition, and numbered locally; a small table of per-partition
-  counts, one row per partition, gives each partition its offset.
+  within each partition, written once, and numbered locally; a small table of
+  per-partition counts, one row per partition, gives each partition its offset.
 * ``collect_newest_first`` gathers a group's values in a stated descending
   order, NULLs kept, which ``collect_list`` alone does not do.
 * ``top_k`` is an ordered limit; Spark plans it as a per-task top-k followed
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmarts.session import checkpoint_root
+from clickmarts.session import job_folder
 
 # Bits of monotonically_increasing_id() that hold the record number inside a
 # partition; the bits above them hold the partition id.
@@ -37,31 +37,35 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
 
     Rows that tie on every order column are numbered in input order; callers
     that need reproducible ids order on enough columns that tied rows are
-    interchangeable.  The range-partitioned, sorted rows are checkpointed to
-    the shared checkpoint folder, so both the per-partition counts and the
-    numbering read the same materialized partitions and a lost executor
-    cannot renumber anything.
+    interchangeable.  The range-partitioned, sorted rows are written once, with
+    their partition and position inside it, as Parquet under the shared
+    checkpoint folder; both the per-partition counts (a scan of one small
+    column) and the numbering read that table, so a lost executor cannot
+    renumber anything.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     n = num_partitions or default_parallelism(df)
     pos, part, seq, off = "_cm_pos", "_cm_part", "_cm_seq", "_cm_off"
     keyed = df.withColumn(pos, F.monotonically_increasing_id())
     full_order = list(order) + [F.col(pos).asc()]
-    tagged = (keyed.repartitionByRange(n, *full_order)
-              .sortWithinPartitions(*full_order)
-              .withColumn(part, F.spark_partition_id())
-              .withColumn(seq, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    path = job_folder(spark, "numbering", fresh=True)
+    (keyed.repartitionByRange(n, *full_order)
+     .sortWithinPartitions(*full_order)
+     .withColumn(part, F.spark_partition_id())
+     .withColumn(seq, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _RECORD_BITS) - 1)))
+     .drop(pos)
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy(part).agg(F.count(F.lit(1)).alias("_cm_n"))
-    # One row per partition: the running count before it is its offset.
+    # One row per range partition: the running count before it is its offset.
+    # The table has at most ``n`` rows, a proven bound for the broadcast.
     offsets = counts.select(
         part,
         F.coalesce(F.sum("_cm_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias(off))
-    local = F.col(seq).bitwiseAND(F.lit((1 << _RECORD_BITS) - 1))
     return (tagged.join(F.broadcast(offsets), part)
-            .withColumn(name, (F.col(off) + local + F.lit(1)).cast("bigint"))
-            .drop(pos, part, seq, off))
+            .withColumn(name, (F.col(off) + F.col(seq) + F.lit(1)).cast("bigint"))
+            .drop(part, seq, off))
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",

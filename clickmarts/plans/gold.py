@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clickmarts.functions import columns as C
 from clickmarts.operators.relational import collect_newest_first, rank_rows, top_k
 from clickmarts.plans import silver
+from clickmarts.session import checkpoint_root
 
 
 def _desc(name: str):
@@ -68,10 +69,47 @@ def product_event_counts(events: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_all")))
 
 
+def one_scan_inputs(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-product valid-event counts, the product dimension and the category
+    dimension, all from one grouped pass over the raw rows.
+
+    Raw rows are first reduced to their distinct (product, category, code,
+    brand, price) variants with valid-event counts by type.  That aggregate
+    is product-catalog sized; it is checkpointed, and the three inputs are
+    small derivations of it, so the fact is scanned and shuffled once instead
+    of three times.
+    """
+    valid = C.valid_session()
+    facts = raw.groupBy("product_id", "category_id", "category_code", "brand", "price").agg(
+        F.count_if(valid & C.is_type("cart")).alias("n_cart"),
+        F.count_if(valid & C.is_type("view")).alias("n_view"),
+        F.count_if(valid & C.is_type("purchase")).alias("n_purchase"),
+        F.count_if(valid).alias("n_all"))
+    checkpoint_root(raw.sparkSession)
+    facts = facts.checkpoint(eager=True)
+    counts = (facts.where(F.col("product_id").isNotNull()).groupBy("product_id")
+              .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_cart", "n_view", "n_purchase", "n_all")])
+              .where(F.col("n_all") > 0))
+    product = facts.select("product_id", "category_id", C.product_name().alias("product_name"),
+                           C.brand_or_unknown().alias("brand"), "price").distinct()
+    category = facts.select("category_id", C.product_category().alias("product_category"),
+                            C.product_sub_category().alias("product_sub_category")).distinct()
+    return counts, product, category
+
+
+def _counts(events_or_counts: DataFrame) -> DataFrame:
+    """Per-product counts, given either valid events or counts already made."""
+    if "n_all" in events_or_counts.columns:
+        return events_or_counts
+    return product_event_counts(events_or_counts)
+
+
 def variant_measures(events: DataFrame, product: DataFrame) -> DataFrame:
     """Per product variant: the counts of its product's events, and its price
-    times the product's event count in exact cents (NULL for a NULL price)."""
-    counts = product_event_counts(events)
+    times the product's event count in exact cents (NULL for a NULL price).
+
+    ``events`` is either the valid events or their per-product counts."""
+    counts = _counts(events)
     return (counts.join(product, "product_id")
             .select("product_id", "category_id", "product_name", "brand",
                     "n_cart", "n_view", "n_purchase",
