@@ -234,11 +234,14 @@ def gold_most_recent_users(events: DataFrame, sessions: DataFrame, k: int = 10)
 def gold_sessions_per_user(sessions: DataFrame) -> DataFrame:
     """Each user's number of distinct valid sessions beside the mean over users.
 
-    The mean is a scalar subquery over the per-user counts, which Spark runs
-    once and inlines; no window over all users and no cross join is needed.
+    ``sessions`` holds distinct (session, user) pairs, so a user's rows are
+    its distinct sessions and a plain count, combined on the map side, gives
+    them even for a user with millions of sessions.  The mean is a scalar
+    subquery over the per-user counts, which Spark runs once and inlines; no
+    window over all users and no cross join is needed.
     """
-    per_user = (sessions.groupBy("user_id")
-                .agg(F.count_distinct("user_session").alias("total_sessions")))
+    per_user = (sessions.where(F.col("user_session").isNotNull()).groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("total_sessions")))
     mean = per_user.select(F.avg("total_sessions")).scalar()
     return per_user.select("user_id", "total_sessions", mean.alias("avg_sessions_per_user"))
 
