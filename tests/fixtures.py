@@ -41,7 +41,7 @@ def golden_landed(spark, source_file: str = "2019-Oct.csv"):
     return golden_raw(spark).withColumn("source_file", F.lit(source_file))
 
 
-def rows(df, *order):
+def rows(df):
     """Collected rows as plain tuples, sorted with NULLs first."""
     out = [tuple(r) for r in df.collect()]
     return sorted(out, key=lambda r: tuple((v is not None, v) for v in r))
