@@ -109,16 +109,24 @@ def product_price_history(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"))
 
 
-def top_products_per_category(events: DataFrame, k: int = 3) -> DataFrame:
+def top_products_per_category(events: DataFrame, k: int = 3, buckets: int = 64) -> DataFrame:
     """The ``k`` most purchased products of each top-level category (ties by
-    smaller product id)."""
+    smaller product id).
+
+    Two-phase top-k: products of a category are spread over ``buckets`` hash
+    buckets, each keeps its own top ``k``, and the final ranking sorts at most
+    ``k * buckets`` candidates per category, however many products it has.
+    """
     purchases = events.where(C.is_type("purchase") & F.col("product_id").isNotNull()
                              & F.col("category_code").isNotNull())
     counts = (purchases.groupBy(C.top_category().alias("top_category"), "product_id")
               .agg(F.count(F.lit(1)).alias("n_purchases")))
-    # Window over per-product counts, so a category holds one row per product.
-    order = Window.partitionBy("top_category").orderBy(F.desc("n_purchases"), F.asc("product_id"))
-    return (counts.withColumn("rank", F.row_number().over(order))
+    order = [F.desc("n_purchases"), F.asc("product_id")]
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets))
+    local = (counts.withColumn("_bucket", bucket)
+             .withColumn("_local", F.row_number().over(Window.partitionBy("top_category", "_bucket").orderBy(*order)))
+             .where(F.col("_local") <= k))
+    return (local.withColumn("rank", F.row_number().over(Window.partitionBy("top_category").orderBy(*order)))
             .where(F.col("rank") <= k)
             .select("top_category", "rank", "product_id", "n_purchases"))
 
