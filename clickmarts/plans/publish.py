@@ -2,7 +2,7 @@
 
 ``publish_layers`` builds the four silver relations from raw events and
 stores them (the event fact as a stored, numbered table behind the view
-``silver.silver_events``), stores their staging copies, then builds the six
+``silver.silver_events``), publishes their staging twins, then builds the six
 gold reports from the stored silver relations, so raw events are read once
 for the silver layer and the expensive global numbering runs once.
 """
@@ -35,19 +35,20 @@ def publish_layers(raw: DataFrame) -> DataFrame:
         "silver_product_category": silver.silver_product_category,
         "silver_user_session": silver.silver_user_session,
     }
-    stored = {"silver_events_numbered": catalog.store_table(silver.silver_events(raw),
-                                                             "silver", "silver_events_numbered")}
+    catalog.store_table(silver.silver_events(raw), "silver", "silver_events_numbered")
     for name, build in builders.items():
-        stored[name] = catalog.store_table(build(raw), "silver", name)
+        catalog.store_table(build(raw), "silver", name)
     events_view = catalog.store_view(
         spark, "silver", "silver_events",
         "SELECT event_id, user_session, event_time, event_type, product_id FROM silver.silver_events_numbered")
 
-    staging = {"staging_events": stored["silver_events_numbered"]}
+    # Staging relations hold exactly the silver rows; they share the stored
+    # silver versions instead of copying them.
+    staging = {"staging_events": "silver.silver_events_numbered"}
     for name in SILVER_TABLES:
-        staging[name.replace("silver_", "staging_")] = stored[name]
-    for name, df in staging.items():
-        catalog.store_table(df, "staging", name)
+        staging[name.replace("silver_", "staging_")] = f"silver.{name}"
+    for name, source in staging.items():
+        catalog.share_table(spark, source, "staging", name)
 
     events = events_view
     product = spark.table("silver.silver_product")

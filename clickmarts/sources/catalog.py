@@ -46,6 +46,32 @@ def store_table(df: DataFrame, schema: str, name: str) -> DataFrame:
     return spark.table(qualified)
 
 
+def table_location(spark: SparkSession, schema: str, name: str) -> str:
+    """The folder a stored table reads from."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{schema}`.`{name}`").collect()
+    for row in rows:
+        if row.col_name == "Location":
+            return row.data_type
+    raise ValueError(f"{schema}.{name} has no location")
+
+
+def share_table(spark: SparkSession, source: str, schema: str, name: str) -> DataFrame:
+    """Register ``schema.name`` over the stored version of table ``source``.
+
+    Stored versions are never changed in place (a rerun writes a new version
+    and re-points its own entry), so two entries can share one version's
+    files; this publishes an identical relation in another schema without
+    copying its data.
+    """
+    src_schema, src_name = source.split(".")
+    path = table_location(spark, src_schema, src_name)
+    ensure_schema(spark, schema)
+    qualified = f"`{schema}`.`{name}`"
+    _drop_entry(spark, qualified)
+    spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+    return spark.table(qualified)
+
+
 def store_view(spark: SparkSession, schema: str, name: str, select_sql: str) -> DataFrame:
     """Create or replace the persistent view ``schema.name`` as ``select_sql``."""
     ensure_schema(spark, schema)
