@@ -4,8 +4,9 @@
   single-partition window that ``row_number().over(Window.orderBy(...))``
   needs.  Rows are range-partitioned on the order (plus their input position,
   so even a key shared by a third of the rows is split across tasks), sorted
-  within each partition, written once, and numbered locally; a small table of
-  per-partition counts, one row per partition, gives each partition its offset.
+  within each partition, written once, and numbered locally; the running sums
+  of the per-partition counts (one number per partition) give each partition
+  its offset.
 * ``collect_newest_first`` gathers a group's values in a stated descending
   order, NULLs kept, which ``collect_list`` alone does not do.
 * ``top_k`` is an ordered limit; Spark plans it as a per-task top-k followed
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmarts.session import job_folder
@@ -41,11 +42,12 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
     their partition and position inside it, as Parquet under the shared
     checkpoint folder; both the per-partition counts (a scan of one small
     column) and the numbering read that table, so a lost executor cannot
-    renumber anything.
+    renumber anything.  The range bounds come from Spark's sampling of the
+    order columns, so a partition holds about ``1/n`` of the rows.
     """
     spark = df.sparkSession
     n = num_partitions or default_parallelism(df)
-    pos, part, seq, off = "_cm_pos", "_cm_part", "_cm_seq", "_cm_off"
+    pos, part, seq = "_cm_pos", "_cm_part", "_cm_seq"
     keyed = df.withColumn(pos, F.monotonically_increasing_id())
     full_order = list(order) + [F.col(pos).asc()]
     path = job_folder(spark, "numbering", fresh=True)
@@ -56,16 +58,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
      .drop(pos)
      .write.parquet(path))
     tagged = spark.read.parquet(path)
-    counts = tagged.groupBy(part).agg(F.count(F.lit(1)).alias("_cm_n"))
-    # One row per range partition: the running count before it is its offset.
-    # The table has at most ``n`` rows, a proven bound for the broadcast.
-    offsets = counts.select(
-        part,
-        F.coalesce(F.sum("_cm_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias(off))
-    return (tagged.join(F.broadcast(offsets), part)
-            .withColumn(name, (F.col(off) + F.col(seq) + F.lit(1)).cast("bigint"))
-            .drop(part, seq, off))
+    # One count per range partition (at most ``n`` numbers, whatever the data
+    # size): their running sums are the partitions' offsets, inlined as a
+    # literal array, so numbering needs neither a join nor a global window.
+    counts = dict(tagged.groupBy(part).count().collect())
+    offsets, running = [], 0
+    for p in range(n):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(v).cast("bigint") for v in offsets]), F.col(part) + 1)
+    return (tagged.withColumn(name, (offset + F.col(seq) + F.lit(1)).cast("bigint"))
+            .drop(part, seq))
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
