@@ -16,6 +16,8 @@ provider.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,9 +57,18 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     run_until_caught_up(writer.start())
 
 
-def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpoint: str) -> None:
+def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpoint: str,
+                 partition_by: str | None = None) -> None:
     """Stream ``df`` in update mode into the stored table ``schema.name``: each
-    batch's updated keys replace their stored rows."""
+    batch's updated keys replace their stored rows.
+
+    Without ``partition_by`` the (small, bounded) table is rewritten as a new
+    version per batch.  With it, the table is partitioned by that column and a
+    batch rewrites only the partitions its keys fall in: the merged rows of
+    those partitions are staged, then swapped in with dynamic partition
+    overwrite, so the cost of a batch follows the batch, not the table.
+    Replaying a batch gives the same rows, so the sink is idempotent.
+    """
     spark = df.sparkSession
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
@@ -66,7 +77,31 @@ def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpo
         kept = stored.join(batch.select(*keys), keys, "left_anti")
         catalog.store_table(kept.unionByName(batch), schema, name)
 
-    run_until_caught_up(df.writeStream.outputMode("update").foreachBatch(upsert)
+    def upsert_partitions(batch: DataFrame, batch_id: int) -> None:
+        path = f"{catalog.layer_root(spark)}/layers/{schema}/{name}/partitioned"
+        batch = batch.persist()
+        touched = batch.select(partition_by).distinct()
+        if spark.catalog.tableExists(f"{schema}.{name}"):
+            stored = spark.read.parquet(path).join(touched, partition_by, "left_semi")
+            merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        else:
+            merged = batch
+        staging = f"{path}/_staging/batch-{batch_id}-{uuid.uuid4().hex}"
+        merged.write.parquet(staging)
+        # One writer per touched partition: a partition holds one batch's keys.
+        (spark.read.parquet(staging).repartition(partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+        batch.unpersist()
+        if not spark.catalog.tableExists(f"{schema}.{name}"):
+            catalog.ensure_schema(spark, schema)
+            spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+            spark.sql(f"ALTER TABLE `{schema}`.`{name}` RECOVER PARTITIONS")
+        else:
+            spark.sql(f"ALTER TABLE `{schema}`.`{name}` RECOVER PARTITIONS")
+            spark.catalog.refreshTable(f"{schema}.{name}")
+
+    sink = upsert_partitions if partition_by else upsert
+    run_until_caught_up(df.writeStream.outputMode("update").foreachBatch(sink)
                         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -113,9 +148,12 @@ def product_views_sliding(stream: DataFrame, schema: str, name: str, checkpoint:
     views = stream.where(C.is_type("view") & F.col("product_id").isNotNull() & F.col("event_time").isNotNull())
     counts = (views.groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"), "product_id")
               .agg(F.count(F.lit(1)).alias("n_views"))
-              .select(F.col("w.start").alias("window_start"), "product_id", "n_views"))
-    _upsert_sink(counts, ["window_start", "product_id"], schema, name, checkpoint)
-    return stream.sparkSession.table(f"{schema}.{name}")
+              .select(F.col("w.start").alias("window_start"), "product_id", "n_views",
+                      F.to_date(F.col("w.start")).alias("window_date")))
+    # The result grows with time; stored by window date so a batch rewrites
+    # only the dates it updates.
+    _upsert_sink(counts, ["window_start", "product_id"], schema, name, checkpoint, partition_by="window_date")
+    return stream.sparkSession.table(f"{schema}.{name}").select("window_start", "product_id", "n_views")
 
 
 def watermarked_hourly_counts(stream: DataFrame, sink_path: str, checkpoint: str,

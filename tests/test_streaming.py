@@ -83,3 +83,20 @@ def test_activity_sessions_match_definition(spark):
         (2, "2026-01-01 00:10:00", "2026-01-01 00:10:00", 1),
         (3, "2026-01-01 05:00:00", "2026-01-01 05:29:59", 2),
     ]
+
+
+def test_sliding_views_merge_partitions_across_batches(spark, scratch_dir):
+    root = f"{scratch_dir}/stream_sliding"
+    source = f"{root}/in"
+    deliver(spark, source, 0, "2019-Oct.csv")
+    streaming.product_views_sliding(stream_of(spark, source), "streams", "test_sliding", f"{root}/cp")
+    deliver(spark, source, 1, "2019-Nov.csv")  # the same views again: every count doubles
+    got = {(str(r.window_start), r.product_id): r.n_views for r in
+           streaming.product_views_sliding(stream_of(spark, source), "streams", "test_sliding",
+                                           f"{root}/cp").collect()}
+    # Row 1: product 1 viewed at 2019-10-01 00:00:00 lies in four windows.
+    assert [got[(w, 1)] for w in ("2019-09-30 23:15:00", "2019-09-30 23:30:00",
+                                  "2019-09-30 23:45:00", "2019-10-01 00:00:00")] == [2, 2, 2, 2]
+    # Rows 6 and 7 (product 3, twice at 08:00) counted in both deliveries.
+    assert got[("2019-10-02 08:00:00", 3)] == 4
+    assert len(got) == 4 * 4  # four viewed products (the NULL one is left out), four windows each
