@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickmarts.operators import checks
 from clickmarts.plans import (analytics, approximate, gold, graph, learning, maintenance, publish,
                               quality, silver)
-from clickmarts.session import job_folder
+from clickmarts.session import job_folder, materialize
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
 from clickmarts.streaming import events as streaming
@@ -205,7 +205,7 @@ def ingest_event_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every archive once, land its rows in the archive bronze store by
     the month named in the member, and store unreadable archives apart."""
     decoded = archives.decode_archives(read_table(spark, data_dir, "event_archives"))
-    decoded = decoded.checkpoint(eager=True)
+    decoded = materialize(decoded, "decoded_archives")
     catalog.store_table(archives.archive_quarantine(decoded), "bronze", "archive_quarantine")
     rows = archives.typed_archive_rows(decoded)
     landed = rows.withColumn("source_file", F.concat(archives.member_month(), F.lit(".csv")))

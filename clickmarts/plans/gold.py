@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickmarts.functions import columns as C
 from clickmarts.operators.relational import collect_newest_first, rank_rows, top_k
 from clickmarts.plans import silver
-from clickmarts.session import checkpoint_root
+from clickmarts.session import materialize
 
 
 def _desc(name: str):
@@ -75,7 +75,7 @@ def one_scan_inputs(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
     Raw rows are first reduced to their distinct (product, category, code,
     brand, price) variants with valid-event counts by type.  That aggregate
-    is product-catalog sized; it is checkpointed, and the three inputs are
+    is product-catalog sized; it is written once, and the three inputs are
     small derivations of it, so the fact is scanned and shuffled once instead
     of three times.
     """
@@ -85,8 +85,7 @@ def one_scan_inputs(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.count_if(valid & C.is_type("view")).alias("n_view"),
         F.count_if(valid & C.is_type("purchase")).alias("n_purchase"),
         F.count_if(valid).alias("n_all"))
-    checkpoint_root(raw.sparkSession)
-    facts = facts.checkpoint(eager=True)
+    facts = materialize(facts, "product_variants")
     counts = (facts.where(F.col("product_id").isNotNull()).groupBy("product_id")
               .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_cart", "n_view", "n_purchase", "n_all")])
               .where(F.col("n_all") > 0))

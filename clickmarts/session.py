@@ -84,3 +84,17 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet to a fresh folder under the shared
+    checkpoint root and return a DataFrame reading it.
+
+    This cuts the lineage (later stages read the written rows, and a lost
+    executor recomputes nothing before this point), and the columnar copy is
+    smaller and faster to re-read than a serialized-row checkpoint.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, f"materialized/{label}", fresh=True)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
