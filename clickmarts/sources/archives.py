@@ -91,17 +91,19 @@ def decode_archives(archives: DataFrame) -> DataFrame:
 
 def typed_archive_rows(decoded: DataFrame) -> DataFrame:
     """Decoded text rows typed: time text 'yyyy-MM-dd HH:mm:ss UTC' as UTC,
-    ids as bigint, price as double, strings unchanged."""
-    time = F.to_timestamp(F.regexp_replace(F.col("event_time"), r" UTC$", ""), "yyyy-MM-dd HH:mm:ss")
+    ids as bigint, price as double, strings unchanged.  A value that does not
+    parse becomes NULL rather than failing the load, so every data line still
+    gives one row."""
+    time = F.try_to_timestamp(F.regexp_replace(F.col("event_time"), r" UTC$", ""), F.lit("yyyy-MM-dd HH:mm:ss"))
     return decoded.where(F.col("error").isNull()).select(
         "archive_path", "member_name",
         time.alias("event_time"),
         "event_type",
-        F.col("product_id").cast("bigint").alias("product_id"),
-        F.col("category_id").cast("bigint").alias("category_id"),
+        F.col("product_id").try_cast("bigint").alias("product_id"),
+        F.col("category_id").try_cast("bigint").alias("category_id"),
         "category_code", "brand",
-        F.col("price").cast("double").alias("price"),
-        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("price").try_cast("double").alias("price"),
+        F.col("user_id").try_cast("bigint").alias("user_id"),
         "user_session",
     )
 
