@@ -89,6 +89,17 @@ def select_previous_month(events: DataFrame, run_date: dt.date,
     return events.where(F.col("source_file") == F.lit(name))
 
 
+def previous_month_from_bronze(spark: SparkSession, bronze_path: str, run_date: dt.date,
+                               last_month: str = LAST_DELIVERED_MONTH) -> DataFrame:
+    """The landed rows of the month before ``run_date``, read from the bronze
+    store; the filter is on the partition column, so only that month's folder
+    is listed and read.  Raises ``MonthNotDelivered`` past ``last_month``."""
+    name, month = target_file_for(run_date)
+    if month > _month_start(last_month):
+        raise MonthNotDelivered(f"{name} is past the last delivered month {last_month}")
+    return read_bronze(spark, bronze_path).where(F.col("source_month") == F.lit(name[:-len(".csv")]))
+
+
 def land_months(events: DataFrame, bronze_path: str, months: list[str] | None = None) -> DataFrame:
     """Store ``events`` whose source_file is in ``months`` (all when None) in the
     bronze store at ``bronze_path``, replacing only those months.

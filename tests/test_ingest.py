@@ -143,3 +143,15 @@ def test_export_tree(spark, scratch_dir):
     assert lines.count() == 6
     inventory = export_tree.file_inventory(lines).collect()
     assert sorted((r.base_name, r.n_rows) for r in inventory) == [("x.csv", 3), ("x.csv", 3)]
+
+
+def test_previous_month_from_bronze_is_pruned(spark, scratch_dir):
+    path = f"{scratch_dir}/bronze_pruning"
+    bronze.land_months(golden_landed(spark, "2019-Oct.csv"), path).collect()
+    bronze.land_months(golden_landed(spark, "2019-Nov.csv").limit(4), path).collect()
+    month = bronze.previous_month_from_bronze(spark, path, dt.date(2019, 12, 1))
+    assert month.count() == 4
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(source_month" in plan and "2019-Nov" in plan
+    with pytest.raises(bronze.MonthNotDelivered):
+        bronze.previous_month_from_bronze(spark, path, dt.date(2026, 6, 1))
