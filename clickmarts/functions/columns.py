@@ -35,26 +35,26 @@ def _path_parts(column: str) -> Column:
     return F.split(F.col(column), r"\.", -1)
 
 
-def _path_depth(column: str) -> Column:
+def path_depth(column: str = "category_code") -> Column:
     """Number of dots in the path; NULL for a NULL path."""
     return F.size(_path_parts(column)) - F.lit(1)
 
 
 def product_category(column: str = "category_code") -> Column:
     """First segment of a path with exactly one or two dots, else 'Unknown'."""
-    depth = _path_depth(column)
+    depth = path_depth(column)
     return F.when(depth.isin(1, 2), F.get(_path_parts(column), 0)).otherwise(F.lit(UNKNOWN))
 
 
 def product_sub_category(column: str = "category_code") -> Column:
     """Middle segment of a path with exactly two dots, else 'Unknown'."""
-    depth = _path_depth(column)
+    depth = path_depth(column)
     return F.when(depth == 2, F.get(_path_parts(column), 1)).otherwise(F.lit(UNKNOWN))
 
 
 def product_name(column: str = "category_code") -> Column:
     """Last segment of a path with exactly one or two dots, else 'Unknown'."""
-    depth = _path_depth(column)
+    depth = path_depth(column)
     return F.when(depth.isin(1, 2), F.substring_index(F.col(column), ".", -1)).otherwise(F.lit(UNKNOWN))
 
 

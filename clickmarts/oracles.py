@@ -17,6 +17,9 @@ SAME_ROWS_AS = {
     "staging_product": "silver_product",
     "staging_product_category": "silver_product_category",
     "staging_user_session": "silver_user_session",
+    "materialize_table": "silver_product",
+    "materialize_view": "silver_events",
+    "derive_event_id": "silver_events",
 }
 
 
