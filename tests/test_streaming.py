@@ -100,3 +100,29 @@ def test_sliding_views_merge_partitions_across_batches(spark, scratch_dir):
     # Rows 6 and 7 (product 3, twice at 08:00) counted in both deliveries.
     assert got[("2019-10-02 08:00:00", 3)] == 4
     assert len(got) == 4 * 4  # four viewed products (the NULL one is left out), four windows each
+
+
+def deliver_rows(spark, folder, i, rows):
+    """Deliver made-up events (time text, type) as one more file."""
+    from clickmarts.schema import LANDED_EVENT_SCHEMA
+    df = spark.createDataFrame(rows, "t string, event_type string").select(
+        F.to_timestamp("t").alias("event_time"), "event_type")
+    full = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in LANDED_EVENT_SCHEMA.fields])
+    full.coalesce(1).write.parquet(f"{folder}/delivery-{i}")
+
+
+def test_watermarked_hours_emit_once_and_drop_late_rows(spark, scratch_dir):
+    root = f"{scratch_dir}/stream_hours"
+    source = f"{root}/in"
+    deliver_rows(spark, source, 0, [("2026-01-01 00:10:00", "view"), ("2026-01-01 00:20:00", "purchase"),
+                                    ("2026-01-01 01:05:00", "view"), ("2026-01-01 05:00:00", "view")])
+    first = streaming.watermarked_hourly_counts(stream_of(spark, source), f"{root}/out", f"{root}/cp")
+    # Watermark 05:00 - 2h = 03:00: hours 00 and 01 are final, 05 is still open.
+    assert sorted((str(r.window_start), r.n_events, r.n_purchases) for r in first.collect()) == [
+        ("2026-01-01 00:00:00", 2, 1), ("2026-01-01 01:00:00", 1, 0)]
+    # A late row for hour 00 (behind the watermark) is dropped; new rows close hour 05.
+    deliver_rows(spark, source, 1, [("2026-01-01 00:30:00", "view"), ("2026-01-01 09:00:00", "view")])
+    second = streaming.watermarked_hourly_counts(stream_of(spark, source), f"{root}/out", f"{root}/cp")
+    assert sorted((str(r.window_start), r.n_events) for r in second.collect()) == [
+        ("2026-01-01 00:00:00", 2), ("2026-01-01 01:00:00", 1), ("2026-01-01 05:00:00", 1)]
