@@ -27,11 +27,6 @@ from clickmarts.session import job_folder
 _RECORD_BITS = 33
 
 
-def default_parallelism(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_id",
                       num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -43,27 +38,30 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
     checkpoint folder; both the per-partition counts (a scan of one small
     column) and the numbering read that table, so a lost executor cannot
     renumber anything.  The range bounds come from Spark's sampling of the
-    order columns, so a partition holds about ``1/n`` of the rows.
+    order columns, so partitions hold similar numbers of rows.
     """
     spark = df.sparkSession
-    n = num_partitions or default_parallelism(df)
     pos, part, seq = "_cm_pos", "_cm_part", "_cm_seq"
     keyed = df.withColumn(pos, F.monotonically_increasing_id())
     full_order = list(order) + [F.col(pos).asc()]
     path = job_folder(spark, "numbering", fresh=True)
-    (keyed.repartitionByRange(n, *full_order)
+    # Without a fixed count the range exchange uses spark.sql.shuffle.partitions
+    # and adaptive execution may merge adjacent ranges to its advisory size.
+    ranged = (keyed.repartitionByRange(num_partitions, *full_order) if num_partitions
+              else keyed.repartitionByRange(*full_order))
+    (ranged
      .sortWithinPartitions(*full_order)
      .withColumn(part, F.spark_partition_id())
      .withColumn(seq, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _RECORD_BITS) - 1)))
      .drop(pos)
      .write.parquet(path))
     tagged = spark.read.parquet(path)
-    # One count per range partition (at most ``n`` numbers, whatever the data
+    # One count per range partition (one number per task, whatever the data
     # size): their running sums are the partitions' offsets, inlined as a
     # literal array, so numbering needs neither a join nor a global window.
     counts = dict(tagged.groupBy(part).count().collect())
     offsets, running = [], 0
-    for p in range(n):
+    for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
     offset = F.element_at(F.array(*[F.lit(v).cast("bigint") for v in offsets]), F.col(part) + 1)

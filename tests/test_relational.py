@@ -2,20 +2,22 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickmarts.operators.relational import global_row_number
 
 
-def test_global_row_number_matches_window(spark):
+@pytest.mark.parametrize("parts", [6, None])
+def test_global_row_number_matches_window(spark, parts):
     rnd = random.Random(7)
     # A skewed key: a third of the rows share one value, with ties and NULLs.
     rows = [(0 if i % 3 == 0 else rnd.choice([None, 1, 2, 3, 4, 5]), rnd.randint(0, 4), i % 5)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, v int, w int").repartition(5)
     order = [F.col("k").asc_nulls_first(), F.col("v").asc_nulls_first()]
-    ours = global_row_number(df, order, "rn", num_partitions=6)
+    ours = global_row_number(df, order, "rn", num_partitions=parts)
     window = df.withColumn("rn", F.row_number().over(Window.orderBy(*order)))
     # Rows tying on the order may be numbered either way; compare the
     # (order key, position) pairs, which must be identical.
