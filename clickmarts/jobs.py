@@ -319,7 +319,7 @@ def merge_session_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivered month, one at a time, into a fresh stored rollup."""
     events = shop_events(spark, data_dir)
     state = job_folder(spark, "marts/session_rollup", fresh=True)
-    name = "session_rollup_" + state.rsplit("-", 1)[-1]
+    name = "session_rollup_" + state.rsplit("run-", 1)[-1]
     result = None
     for source_file in maintenance.delivered_files(events):
         month = events.where(F.col("source_file") == F.lit(source_file))
@@ -331,7 +331,7 @@ def upsert_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFram
     """Merge every delivered month, one at a time, into a fresh versioned dimension."""
     events = shop_events(spark, data_dir)
     state = job_folder(spark, "marts/product_price_dimension", fresh=True)
-    name = "product_price_dimension_" + state.rsplit("-", 1)[-1]
+    name = "product_price_dimension_" + state.rsplit("run-", 1)[-1]
     result = None
     for source_file in maintenance.delivered_files(events):
         month = events.where(F.col("source_file") == F.lit(source_file))
@@ -345,47 +345,46 @@ def _shop_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.event_stream(spark, data_dir, "shop_events.parquet")
 
 
-def _stream_state(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh output folder and checkpoint for one run of a streaming job."""
+def _stream_state(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    """A fresh output folder, checkpoint and result-table name for one run of a
+    streaming job, so a run starts from no progress and no earlier output."""
     root = job_folder(spark, f"streams/{name}", fresh=True)
-    return f"{root}/output", f"{root}/checkpoint"
+    run = root.rsplit("run-", 1)[-1]
+    return f"{root}/output", f"{root}/checkpoint", f"{name}_{run}"
 
 
 def stream_land_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_state(spark, "land_events")
+    out, checkpoint, _ = _stream_state(spark, "land_events")
     return streaming.land_event_stream(_shop_event_stream(spark, data_dir), out, checkpoint)
 
 
 def stream_dedup_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_state(spark, "dedup_events")
+    out, checkpoint, _ = _stream_state(spark, "dedup_events")
     return streaming.dedup_event_stream(_shop_event_stream(spark, data_dir), out, checkpoint)
 
 
 def stream_daily_event_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_state(spark, "daily_event_counts")
-    name = "daily_event_counts_" + out.split("run-")[-1].split("/")[0]
-    return streaming.daily_event_counts(_shop_event_stream(spark, data_dir), "streams", name, checkpoint)
+    _, checkpoint, table = _stream_state(spark, "daily_event_counts")
+    return streaming.daily_event_counts(_shop_event_stream(spark, data_dir), "streams", table, checkpoint)
 
 
 def stream_brand_purchase_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_state(spark, "brand_purchase_totals")
-    name = "brand_purchase_totals_" + out.split("run-")[-1].split("/")[0]
-    return streaming.brand_purchase_totals(_shop_event_stream(spark, data_dir), "streams", name, checkpoint)
+    _, checkpoint, table = _stream_state(spark, "brand_purchase_totals")
+    return streaming.brand_purchase_totals(_shop_event_stream(spark, data_dir), "streams", table, checkpoint)
 
 
 def stream_product_views_sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_state(spark, "product_views_sliding")
-    name = "product_views_sliding_" + out.split("run-")[-1].split("/")[0]
-    return streaming.product_views_sliding(_shop_event_stream(spark, data_dir), "streams", name, checkpoint)
+    _, checkpoint, table = _stream_state(spark, "product_views_sliding")
+    return streaming.product_views_sliding(_shop_event_stream(spark, data_dir), "streams", table, checkpoint)
 
 
 def stream_watermarked_hourly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_state(spark, "watermarked_hourly_counts")
+    out, checkpoint, _ = _stream_state(spark, "watermarked_hourly_counts")
     return streaming.watermarked_hourly_counts(_shop_event_stream(spark, data_dir), out, checkpoint)
 
 
 def stream_activity_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_state(spark, "activity_sessions")
+    out, checkpoint, _ = _stream_state(spark, "activity_sessions")
     return streaming.stream_activity_sessions(_shop_event_stream(spark, data_dir), out, checkpoint)
 
 
