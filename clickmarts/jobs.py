@@ -410,3 +410,17 @@ def user_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.product_recommendations(shop_events(spark, data_dir))
+
+
+# ------------------------------------------------------------ added reports
+
+def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_revenue(shop_events(spark, data_dir))
+
+
+def category_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_conversion(shop_events(spark, data_dir))
+
+
+def session_length_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.session_length_distribution(shop_events(spark, data_dir))

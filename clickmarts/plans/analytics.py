@@ -196,3 +196,48 @@ def event_type_transitions(events: DataFrame, num_partitions: int | None = None)
     counts = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n"))
     total_from = F.sum("n").over(Window.partitionBy("from_type"))
     return counts.withColumn("share", F.col("n") / total_from)
+
+
+# ---------------------------------------------------------- added reports
+
+def daily_revenue(events: DataFrame) -> DataFrame:
+    """Per UTC date: purchase rows, purchasing users and the exact purchase
+    value (the row's own price, NULL prices skipped)."""
+    purchases = events.where(C.is_type("purchase") & F.col("event_time").isNotNull())
+    return purchases.groupBy(C.event_date().alias("event_date")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.count_distinct("user_id").alias("n_buyers"),
+        C.exact_sum_as_double(C.price_cents()).alias("purchase_value"))
+
+
+def category_conversion(events: DataFrame) -> DataFrame:
+    """Per top-level category of the row's own code (NULL code is one group):
+    valid-session views, carts and purchases, and purchases per view and per
+    cart (NULL when there are none)."""
+    valid = events.where(C.valid_session())
+    counts = valid.groupBy(C.top_category().alias("top_category")).agg(
+        C.count_type("view").alias("n_views"), C.count_type("cart").alias("n_carts"),
+        C.count_type("purchase").alias("n_purchases"))
+    return counts.select(
+        "*",
+        F.when(F.col("n_views") > 0, F.col("n_purchases") / F.col("n_views")).alias("purchases_per_view"),
+        F.when(F.col("n_carts") > 0, F.col("n_purchases") / F.col("n_carts")).alias("purchases_per_cart"))
+
+
+# Upper bounds, in seconds, of the session-length buckets; longer sessions
+# fall in the last, open bucket.
+SESSION_LENGTH_BOUNDS = [0, 60, 300, 900, 1800, 3600, 7200]
+
+
+def session_length_distribution(events: DataFrame) -> DataFrame:
+    """Valid sessions with a time, by length bucket: the bucket's lower bound
+    in seconds (inclusive upper bounds 0, 60, 300, 900, 1800, 3600, 7200, then
+    open), sessions, and the share of all such sessions."""
+    lengths = session_summary(events).where(F.col("duration_seconds").isNotNull())
+    lows = [0] + [bound + 1 for bound in SESSION_LENGTH_BOUNDS[:-1]]
+    bucket = F.lit(SESSION_LENGTH_BOUNDS[-1] + 1).cast("bigint")
+    for bound, low in reversed(list(zip(SESSION_LENGTH_BOUNDS, lows))):
+        bucket = F.when(F.col("duration_seconds") <= bound, F.lit(low).cast("bigint")).otherwise(bucket)
+    counts = lengths.groupBy(bucket.alias("min_seconds")).agg(F.count(F.lit(1)).alias("n_sessions"))
+    total = lengths.select(F.count(F.lit(1))).scalar()
+    return counts.withColumn("share", F.col("n_sessions") / total)
