@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
-    StringType, StructField, StructType, TimestampType,
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 # The nine fields of one exported event line, in file order.
@@ -53,8 +52,6 @@ PROFILE_SCHEMA = StructType([
 ])
 
 __all__ = [
-    "ArrayType", "BooleanType", "DateType", "DoubleType", "IntegerType", "LongType",
-    "StringType", "StructField", "StructType", "TimestampType",
     "EVENT_FIELDS", "RAW_EVENT_SCHEMA", "LANDED_EVENT_SCHEMA", "LANDED_COLUMNS",
     "TEXT_EVENT_SCHEMA", "SILVER_EVENTS_SCHEMA", "PROFILE_SCHEMA",
 ]
