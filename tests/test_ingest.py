@@ -118,6 +118,8 @@ CSV = ("event_time,event_type,product_id,category_id,category_code,brand,price,u
 
 
 def test_archives_round_trip(spark):
+    # Made-up archives for the test: one export with a readme beside it, and a
+    # deliberately truncated file that is not a readable zip.
     rows = [("landing/2026-Jan.csv.zip", make_zip({"2026-Jan.csv": CSV, "readme.txt": "made up"})),
             ("landing/resend/2026-Jan.csv.zip", b"PK\x03\x04 truncated, made up for the test")]
     df = spark.createDataFrame(rows, "path string, content binary")
