@@ -39,4 +39,7 @@ def test_no_single_partition_exchange(spark, sf_dir, build):
 def test_popularity_inputs_scan_the_fact_once(spark, sf_dir):
     counts, product, category = gold.one_scan_inputs(raw_events(spark, sf_dir))
     plan = plan_of(gold.gold_most_popular_category(counts, product, category))
-    assert "FileScan parquet" not in plan or plan.count("shop_events.parquet") == 0
+    # The written variant aggregate is the only reader of the fact: the report
+    # itself reads only that small table, however many inputs it derives.
+    assert "shop_events.parquet" not in plan
+    assert "FileScan parquet" in plan
