@@ -17,10 +17,13 @@ place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmarts.functions import columns as C
+from clickmarts.operators import skew
 from clickmarts.operators.relational import global_row_number
 from clickmarts.sources import catalog
 from clickmarts.sources.bronze import source_month
@@ -93,16 +96,23 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
 
 # --------------------------------------------------------- product dimension
 
-def _price_versions(observations: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Versions from distinct (product_id, event_time, price) observations.
+def _versions_by_window(observations: DataFrame) -> DataFrame:
+    """Versions of ordinary products, with windows per product; observations
+    are distinct (product, time, price), so the window order has no ties."""
+    order = Window.partitionBy("product_id").orderBy("event_time", "price")
+    starts = (observations.select("*", F.lag("price").over(order).alias("_prev"))
+              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("price")))
+              .select("product_id", "price", F.col("event_time").alias("valid_from")))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from", "price"))
+    return starts.select("product_id", "price", "valid_from", following.alias("valid_to")) \
+        .withColumn("is_current", F.col("valid_to").isNull())
+
 
-    A version starts at every observation whose predecessor (by time, then
-    price, within the product) has another price or another product.  The
-    predecessor and the next version start are found by numbering rows in one
-    global order and joining each row to its neighbour, so a product holding a
-    large share of the rows is spread over all tasks rather than one window
-    partition.
-    """
+def _versions_by_numbering(observations: DataFrame, num_partitions: int | None) -> DataFrame:
+    """Versions of products too large for one task.  A version starts at every
+    observation whose predecessor (by time, then price) has another price or
+    another product; the predecessor and the next version start are found by
+    numbering rows in one global order and joining each row to its neighbour."""
     order = [F.col(c).asc_nulls_first() for c in ("product_id", "event_time", "price")]
     numbered = global_row_number(observations, order, "rn", num_partitions)
     prev = numbered.select((F.col("rn") + 1).alias("rn"), F.col("product_id").alias("p_product"),
@@ -117,11 +127,26 @@ def _price_versions(observations: DataFrame, num_partitions: int | None = None)
                               F.col("valid_from").alias("n_from"))
     joined = ranked.join(following, "vn", "left")
     same = F.col("n_product") == F.col("product_id")
-    valid_to = F.when(same, F.col("n_from"))
-    return joined.select("product_id", "price", "valid_from", valid_to.alias("valid_to"),
+    return joined.select("product_id", "price", "valid_from", F.when(same, F.col("n_from")).alias("valid_to"),
                          F.coalesce(~same, F.lit(True)).alias("is_current"))
 
 
+def _price_versions(observations: DataFrame, num_partitions: int | None = None,
+                    hot_rows: int = skew.HOT_ROWS) -> DataFrame:
+    """Versions from distinct (product_id, event_time, price) observations:
+    maximal runs of equal price in (time, price) order within a product.
+    Ordinary products use windows; a product with more than ``hot_rows``
+    observations (one product may hold a tenth of all events) takes the
+    global numbering path, which spreads it over every task."""
+    normal, hot = skew.split_hot(observations, "product_id", hot_rows)
+    parts = []
+    if normal is not None:
+        parts.append(_versions_by_window(normal))
+    if hot is not None:
+        parts.append(_versions_by_numbering(hot, num_partitions))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def product_price_observations(events: DataFrame) -> DataFrame:
     """Distinct (product, time, price): repeats never change a price run."""
     return (events.where(F.col("product_id").isNotNull() & F.col("price").isNotNull()
@@ -129,9 +154,9 @@ def product_price_observations(events: DataFrame) -> DataFrame:
             .select("product_id", "event_time", "price").distinct())
 
 
-def product_price_dimension(events: DataFrame) -> DataFrame:
+def product_price_dimension(events: DataFrame, hot_rows: int = skew.HOT_ROWS) -> DataFrame:
     """The whole versioned price dimension computed in one pass."""
-    return _price_versions(product_price_observations(events))
+    return _price_versions(product_price_observations(events), hot_rows=hot_rows)
 
 
 def merge_product_month(month: DataFrame, state_root: str, schema: str = "marts",

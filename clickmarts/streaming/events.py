@@ -17,12 +17,14 @@ provider.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmarts.functions import columns as C
+from clickmarts.operators import skew
 from clickmarts.operators.relational import global_row_number
 from clickmarts.schema import LANDED_EVENT_SCHEMA
 from clickmarts.sources import catalog
@@ -174,26 +176,33 @@ def watermarked_hourly_counts(stream: DataFrame, sink_path: str, checkpoint: str
 
 # ---------------------------------------------------------------- sessions
 
-def activity_sessions(events: DataFrame, gap_seconds: int = 1800,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Per user, runs of events at most ``gap_seconds`` apart: start, end and
-    number of events (repeats counted).
-
-    Events are numbered in one global (user, time) order; a row starts a
-    session when the row before it belongs to another user or lies more than
-    the gap earlier.  Each start then reaches to the row before the next start
-    (or the user's last row).  All joins are on unique row numbers, so a user
-    with a third of all events is spread over every task.
-    """
-    rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()) \
-        .select("user_id", "event_time")
+def _sessions_by_window(rows: DataFrame, gap_micros: int) -> DataFrame:
+    """Activity sessions of ordinary users, one window per user.  Equal times
+    are collapsed into one weighted row first, so the window order has no ties."""
+    times = rows.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("user_id").orderBy("event_time")
+    gap = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(order))
+    starts = times.select("*", F.coalesce(gap > F.lit(gap_micros), F.lit(True)).cast("int").alias("start"))
+    numbered = starts.select("*", F.sum("start").over(order.rowsBetween(Window.unboundedPreceding, 0))
+                             .alias("session_no"))
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.sum("n").cast("bigint").alias("n_events")).drop("session_no")
+
+
+def _sessions_by_numbering(rows: DataFrame, gap_micros: int, num_partitions: int | None) -> DataFrame:
+    """Activity sessions of users too large for one task: rows are numbered in
+    one global (user, time) order; a row starts a session when the row before
+    it belongs to another user or lies more than the gap earlier, and each
+    start reaches to the row before the next start.  All joins are on unique
+    row numbers."""
     numbered = global_row_number(rows, [F.col("user_id").asc(), F.col("event_time").asc()], "rn", num_partitions)
     prev = numbered.select((F.col("rn") + 1).alias("rn"), F.col("user_id").alias("p_user"),
                            F.col("event_time").alias("p_time"))
     gap = F.unix_micros("event_time") - F.unix_micros("p_time")
     starts = (numbered.join(prev, "rn", "left")
               .where(F.col("p_user").isNull() | (F.col("p_user") != F.col("user_id"))
-                     | (gap > F.lit(gap_seconds * 1_000_000)))
+                     | (gap > F.lit(gap_micros)))
               .select("user_id", F.col("event_time").alias("session_start"), F.col("rn").alias("start_rn")))
     ranked = global_row_number(starts, [F.col("start_rn").asc()], "sn", num_partitions)
     following = ranked.select((F.col("sn") - 1).alias("sn"), F.col("start_rn").alias("next_rn"))
@@ -210,6 +219,27 @@ def activity_sessions(events: DataFrame, gap_seconds: int = 1800,
                     (F.col("end_rn") - F.col("start_rn") + 1).alias("n_events")))
 
 
+def activity_sessions(events: DataFrame, gap_seconds: int = 1800, num_partitions: int | None = None,
+                      hot_rows: int = skew.HOT_ROWS) -> DataFrame:
+    """Per user, runs of events at most ``gap_seconds`` apart: start, end and
+    number of events (repeats counted).
+
+    Ordinary users use a window per user; users with more than ``hot_rows``
+    rows (a bot may hold a third of all events) take the global numbering
+    path, which spreads one user over every task.
+    """
+    rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()) \
+        .select("user_id", "event_time")
+    gap_micros = gap_seconds * 1_000_000
+    normal, hot = skew.split_hot(rows, "user_id", hot_rows)
+    parts = []
+    if normal is not None:
+        parts.append(_sessions_by_window(normal, gap_micros))
+    if hot is not None:
+        parts.append(_sessions_by_numbering(hot, gap_micros, num_partitions))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stream_activity_sessions(stream: DataFrame, ledger_path: str, checkpoint: str) -> DataFrame:
     """Stream (user, time) rows exactly once into a ledger, then split each
     user's timeline into activity sessions over everything received."""

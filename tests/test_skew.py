@@ -1,0 +1,47 @@
+"""Sequence operators give the same answer whichever keys take the hot path."""
+
+import os
+
+import pytest
+
+from clickmarts.operators import skew
+from clickmarts.plans import analytics, maintenance
+from clickmarts.streaming import events as streaming
+
+
+@pytest.fixture(scope="module")
+def events(spark, data_root):
+    return spark.read.parquet(os.path.join(data_root, "sf0.01", "shop_events.parquet"))
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def test_split_hot_finds_heavy_keys(spark):
+    df = spark.createDataFrame([(1,)] * 5 + [(2,)] * 2 + [(None,)] * 4, "k bigint")
+    normal, hot = skew.split_hot(df, "k", hot_rows=3)
+    assert sorted(r.k is None for r in hot.collect()) == [False] * 5 + [True] * 4
+    assert [r.k for r in normal.collect()] == [2, 2]
+    assert skew.split_hot(df, "k", hot_rows=10)[1] is None
+    assert skew.split_hot(df, "k", hot_rows=1, max_hot_keys=1)[0] is None
+
+
+@pytest.mark.parametrize("hot_rows", [0, 40])
+def test_transitions_hot_path(events, hot_rows):
+    expected = rows(analytics.event_type_transitions(events))
+    assert rows(analytics.event_type_transitions(events, hot_rows=hot_rows)) == expected
+
+
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_activity_sessions_hot_path(events, hot_rows):
+    expected = rows(streaming.activity_sessions(events))
+    assert rows(streaming.activity_sessions(events, hot_rows=hot_rows)) == expected
+
+
+@pytest.mark.parametrize("hot_rows", [0, 300])
+def test_price_versions_hot_path(events, hot_rows):
+    columns = maintenance.PRODUCT_DIMENSION_COLUMNS
+    expected = rows(maintenance.product_price_dimension(events).select(*columns))
+    got = rows(maintenance.product_price_dimension(events, hot_rows=hot_rows).select(*columns))
+    assert got == expected
