@@ -1,0 +1 @@
+"""Reusable relational building blocks: numbering, top-k, profiles, checks, skew splitting."""

@@ -1,0 +1 @@
+"""Reading and landing data: tables, CSV exports, zip archives, the bronze store, catalog tables."""
