@@ -3,12 +3,14 @@
 ``publish_layers`` builds the four silver relations from raw events and
 stores them (the event fact as a stored, numbered table behind the view
 ``silver.silver_events``), publishes their staging twins, then builds the six
-gold reports from the stored silver relations, so raw events are read once
-for the silver layer and the expensive global numbering runs once.
+gold reports from the stored silver relations, so the expensive global
+numbering runs once.  Relations of one layer do not depend on each other, so
+their jobs are submitted together.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +37,11 @@ def publish_layers(raw: DataFrame) -> DataFrame:
         "silver_product_category": silver.silver_product_category,
         "silver_user_session": silver.silver_user_session,
     }
-    catalog.store_table(silver.silver_events(raw), "silver", "silver_events_numbered")
-    for name, build in builders.items():
-        catalog.store_table(build(raw), "silver", name)
+    # The four silver relations are independent: their jobs are submitted
+    # together so small stages overlap instead of queueing one after another.
+    builders["silver_events_numbered"] = silver.silver_events
+    _run_together([lambda n=name, b=build: catalog.store_table(b(raw), "silver", n)
+                   for name, build in builders.items()])
     events_view = catalog.store_view(
         spark, "silver", "silver_events",
         "SELECT event_id, user_session, event_time, event_type, product_id FROM silver.silver_events_numbered")
@@ -62,8 +66,7 @@ def publish_layers(raw: DataFrame) -> DataFrame:
         "gold_most_recent_users": gold.gold_most_recent_users(events, sessions),
         "gold_sessions_per_user": gold.gold_sessions_per_user(sessions),
     }
-    for name, df in reports.items():
-        catalog.store_table(df, "gold", name)
+    _run_together([lambda n=name, d=df: catalog.store_table(d, "gold", n) for name, df in reports.items()])
 
     relations = ([("silver", "silver_events")] + [("silver", n) for n in SILVER_TABLES]
                  + [("staging", n) for n in staging] + [("gold", n) for n in GOLD_TABLES])
@@ -74,6 +77,13 @@ def publish_layers(raw: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, counts)
 
 
+def _run_together(tasks: list, workers: int = 4) -> list:
+    """Run independent storing steps concurrently; Spark schedules the jobs of
+    all of them in the one session.  Errors are raised, not swallowed."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [future.result() for future in [pool.submit(task) for task in tasks]]
+
+
 def example_models(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     """The two example models: ids 1 and NULL, and the rows of the first with
     id 1."""
