@@ -240,6 +240,26 @@ def activity_sessions(events: DataFrame, gap_seconds: int = 1800, num_partitions
     return reduce(DataFrame.unionByName, parts)
 
 
+def live_activity_sessions(stream: DataFrame, sink_path: str, checkpoint: str, gap: str = "30 minutes",
+                           lateness: str = "1 hour") -> DataFrame:
+    """Activity sessions emitted as they close, for live use.
+
+    Structured Streaming session windows per user (events at most ``gap``
+    apart share a session) with a watermark of ``lateness``: a session is
+    appended to the sink once the watermark passes its end, and its state is
+    then dropped, so state holds only open sessions.  Events later than the
+    watermark are dropped; ``stream_activity_sessions`` keeps every row.
+    """
+    rows = stream.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    sessions = (rows.withWatermark("event_time", lateness)
+                .groupBy("user_id", F.session_window("event_time", gap).alias("w"))
+                .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                     F.count(F.lit(1)).alias("n_events"))
+                .select("user_id", "session_start", "session_end", "n_events"))
+    _file_sink(sessions, sink_path, checkpoint)
+    return stream.sparkSession.read.parquet(sink_path)
+
+
 def stream_activity_sessions(stream: DataFrame, ledger_path: str, checkpoint: str) -> DataFrame:
     """Stream (user, time) rows exactly once into a ledger, then split each
     user's timeline into activity sessions over everything received."""

@@ -126,3 +126,30 @@ def test_watermarked_hours_emit_once_and_drop_late_rows(spark, scratch_dir):
     second = streaming.watermarked_hourly_counts(stream_of(spark, source), f"{root}/out", f"{root}/cp")
     assert sorted((str(r.window_start), r.n_events) for r in second.collect()) == [
         ("2026-01-01 00:00:00", 2), ("2026-01-01 01:00:00", 1), ("2026-01-01 05:00:00", 1)]
+
+
+def deliver_user_rows(spark, folder, i, rows):
+    """Deliver made-up (user, time) events as one more file."""
+    from clickmarts.schema import LANDED_EVENT_SCHEMA
+    df = spark.createDataFrame(rows, "user_id bigint, t string").select(
+        "user_id", F.to_timestamp("t").alias("event_time"))
+    full = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in LANDED_EVENT_SCHEMA.fields])
+    full.coalesce(1).write.parquet(f"{folder}/delivery-{i}")
+
+
+def test_live_sessions_emit_closed_sessions_once(spark, scratch_dir):
+    root = f"{scratch_dir}/stream_live_sessions"
+    source = f"{root}/in"
+    deliver_user_rows(spark, source, 0, [(1, "2026-01-01 00:00:00"), (1, "2026-01-01 00:30:00"),
+                                         (2, "2026-01-01 00:10:00"), (1, "2026-01-01 03:00:00")])
+    first = streaming.live_activity_sessions(stream_of(spark, source), f"{root}/out", f"{root}/cp")
+    # Watermark 03:00 - 1h: the sessions ending 00:30 and 00:10 are closed; 03:00 is open.
+    assert sorted((r.user_id, str(r.session_start), r.n_events) for r in first.collect()) == [
+        (1, "2026-01-01 00:00:00", 2), (2, "2026-01-01 00:10:00", 1)]
+    deliver_user_rows(spark, source, 1, [(1, "2026-01-01 03:20:00"), (3, "2026-01-01 09:00:00")])
+    second = streaming.live_activity_sessions(stream_of(spark, source), f"{root}/out", f"{root}/cp")
+    assert sorted((r.user_id, str(r.session_start), str(r.session_end), r.n_events) for r in second.collect()) == [
+        (1, "2026-01-01 00:00:00", "2026-01-01 00:30:00", 2),
+        (1, "2026-01-01 03:00:00", "2026-01-01 03:20:00", 2),
+        (2, "2026-01-01 00:10:00", "2026-01-01 00:10:00", 1)]
