@@ -130,14 +130,18 @@ def redact_secrets(documents: DataFrame, ledger: str, rules: list[SecretRule] =
         added = F.when(secret["start"] >= done["upto"], F.concat(done["parts"], F.array(gap, F.lit(mark)))).otherwise(done["parts"])
         return F.struct(added.alias("parts"), F.greatest(done["upto"], secret["end"]).alias("upto"))
 
+    def close(done: Column) -> Column:
+        rest = F.substring(F.col("text"), (done["upto"] + 1).cast("int"), F.length("text"))
+        return F.array_join(F.concat(done["parts"], F.array(rest)), "")
+
     start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).cast("long").alias("upto"))
-    clean = F.aggregate("findings", start, cut, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(F.col("text"), (done["upto"] + 1).cast("int"), F.length("text"))))
-    text = F.when(F.size("findings") > 0, clean).otherwise(F.col("text"))
-    changed = {"text": text}
+    clean = F.when(F.size("findings") > 0, F.aggregate("findings", start, cut, close)).otherwise(F.col("text"))
+    # Generating a row per text keeps the replacement from being worked out twice.
+    cleaned = scanned.withColumn("clean", F.explode(F.array(clean)))
+    changed = {"text": F.col("clean")}
     if "n_chars" in documents.columns:
-        changed["n_chars"] = F.when(F.size("findings") > 0, F.length(clean).cast("long")).otherwise(F.col("row.n_chars"))
-    return scanned.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in documents.columns])
+        changed["n_chars"] = F.when(F.size("findings") > 0, F.length("clean").cast("long")).otherwise(F.col("row.n_chars"))
+    return cleaned.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in documents.columns])
 
 
 def _spans(findings: Column | str) -> Column:
