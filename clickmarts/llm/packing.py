@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from clickmarts.session import materialize
 
 #: Ranks that share a key when pieces look up their slots.
 RANK_BLOCK = 1 << 12
-#: Distinct space-divided pieces of text whose ids a task remembers.
-REMEMBERED = 200_000
+#: Distinct space-divided pieces of text whose ids a Python worker remembers.
+REMEMBERED = 500_000
 
 #: A space beside other white space, where the split at spaces could change ids.
 _UNEVEN_SPACE = re.compile(r"\s (\s|$)")
@@ -37,7 +38,7 @@ class TokenBytes(dict):
 
     Byte-level vocabularies split a text before a single space in any case, so
     the ids of a text are those of its words in turn, and frequent words are
-    encoded once per task.
+    encoded once per Python worker.
     """
 
     def __init__(self, path: str):
@@ -61,13 +62,19 @@ class TokenBytes(dict):
         return (self._encode([head])[0] if head else b"") + b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> TokenBytes:
+    """The encoder of this Python worker, which later tasks use again."""
+    return TokenBytes(path)
+
+
 def _piece_batches(tokenizer: str, room: int, end_id: int):
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = TokenBytes(tokenizer)
+        tokens = token_bytes(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
