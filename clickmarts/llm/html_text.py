@@ -95,6 +95,8 @@ class _Tree:
         while match := _TAG.search(page, at, last):
             self._add(page[at:match.start()], in_link)
             at = match.end()
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(page)  # a comment that never ends
             end, tag = match[1], (match[2] or "").lower()
             if tag in RAW and not end:
                 closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
@@ -128,7 +130,7 @@ class _Tree:
                 stack.append(len(self.tags) - 1)
                 counts[tag] = counts.get(tag, 0) + 1
                 articles += tag in ("article", "main")
-        self._add(page[at:], in_link)
+        self._add(page[at:].partition("<!--")[0], in_link)
         self._end_block(stack[-1])
 
     def _add(self, raw: str, in_link: bool) -> None:

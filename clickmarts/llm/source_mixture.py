@@ -56,14 +56,18 @@ def mix_sources(documents: DataFrame, weights: list[float], total_share: float =
                 max_epochs: int = 2, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to documents with a ``size``.
 
-    Reads columns doc_id, source and size; all columns stay.  copies says how
+    Reads columns doc_id, source and size; all columns stay, except that the new
+    ones replace any of the same name.  copies says how
     often the mix takes a document, at most ``max_epochs`` times.  NULL is a
     source like any other.  Documents of size 0 are taken as their source is.
     Reruns with the same seed take the same documents; rows alike in doc_id and
     size may swap places.
     """
     rank = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40))
-    ranked = documents.withColumn("mix_rank", rank).withColumn("mix_slice", F.floor(F.col("mix_rank") / ((1 << 40) // SLICES)))
+    added = ["source_size", "target", "copies"]
+    stay = [name for name in documents.columns if name not in added]
+    rows = documents.select("doc_id", "source", "size", F.struct(*[F.col(f"`{name}`") for name in stay]).alias("row"))
+    ranked = rows.withColumn("mix_rank", rank).withColumn("mix_slice", F.floor(F.col("mix_rank") / ((1 << 40) // SLICES)))
     slices = materialize(ranked.groupBy("source", "mix_slice").agg(F.sum("size").alias("slice_size")), "mixture_slices")
     sources = cyclic_weights(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights)
     targets = source_targets(sources, total_share, max_epochs).withColumn(
@@ -82,8 +86,9 @@ def mix_sources(documents: DataFrame, weights: list[float], total_share: float =
     running = F.sum("size").over(Window.partitionBy("source").orderBy("mix_rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
     inside = placed.where("mix_slice = cut.mix_slice").withColumn(
         "once_more", F.col("cut.before") + running - F.col("size") / 2 < F.col("extra"))
-    return outside.unionByName(inside).withColumn("copies", (F.col("whole") + F.col("once_more").cast("int")).cast("int")).drop(
-        "mix_rank", "mix_slice", "of", "whole", "extra", "cut", "once_more")
+    copies = (F.col("whole") + F.col("once_more").cast("int")).cast("int")
+    return outside.unionByName(inside).withColumn("copies", copies).select(
+        *[F.col("row")[name].alias(name) for name in stay], *added)
 
 
 def repeat_mixed(documents: DataFrame, weights: list[float], seed: int = 0) -> DataFrame:

@@ -13,9 +13,11 @@ import re
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickmarts.session import materialize
+
 #: Most frequent words kept by the unigram model, and tokens kept by the naive Bayes model.
 VOCABULARY = 50_000
 LONGEST_WORD = 20
@@ -47,11 +49,20 @@ def fitting_rule(rules: list[tuple[str, str, str]]) -> Column:
     return found
 
 
+def most_frequent(counts: DataFrame, limit: int) -> list[Row]:
+    """The rows of highest ``n``, at most ``limit``; of rows alike in ``n``, all or none."""
+    counts = materialize(counts, "frequencies")
+    levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows"))
+    reached = F.sum("rows").over(Window.orderBy(F.desc("n")))
+    least = levels.withColumn("reached", reached).where(F.col("reached") <= limit).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= least).collect() if least is not None else []
+
+
 def word_costs(pages: DataFrame, html: str = "html") -> dict[str, float]:
     """Negative log frequency of the most frequent a-z words in the text of all pages."""
     text = F.lower(F.regexp_replace(html, r"<[^>]*>", " "))
     words = pages.select(F.explode(F.split(text, r"[^a-z]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    top = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    top = most_frequent(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), VOCABULARY)
     total = sum(row["n"] for row in top)
     return {row["word"]: math.log(total / row["n"]) for row in top}
 
@@ -108,8 +119,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     allowed = F.count_if(F.col("found.verdict") == "allow")
     decided = urls.where("found IS NOT NULL")
     prior = decided.agg(blocked.alias("b"), allowed.alias("a")).first()
-    seen = (decided.select("found", F.explode(tokens("host", "path")).alias("token")).groupBy("token")
-            .agg(blocked.alias("b"), allowed.alias("a")).orderBy(F.desc(F.col("a") + F.col("b")), "token").limit(VOCABULARY).collect())
+    seen = most_frequent(decided.select("found", F.explode(tokens("host", "path")).alias("token")).groupBy("token")
+                         .agg(blocked.alias("b"), allowed.alias("a"), F.count(F.lit(1)).alias("n")), VOCABULARY)
     in_blocked, in_allowed = (sum(row[k] for row in seen) + len(seen) + 1 for k in "ba")
     odds = {row["token"]: math.log((row["b"] + 1) / in_blocked) - math.log((row["a"] + 1) / in_allowed) for row in seen}
     start = math.log((prior["b"] + 1) / (prior["a"] + 1)) if seen else -1.0
