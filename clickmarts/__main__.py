@@ -6,8 +6,8 @@
 JOB is the name of a function in ``clickmarts.jobs`` or
 ``clickmarts.operator_jobs`` without its ``_job`` suffix (for example
 ``gold_most_popular_brand`` or ``agg_count``).  The result is shown, or
-written as Parquet to ``--out``.  An existing session (spark-submit) is
-reused; otherwise a local one is created.
+written as Parquet to ``--out``.  The master
+and all settings given to spark-submit hold; without it, Spark runs locally.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 
 from clickmarts import jobs, operator_jobs
-from clickmarts.session import build_session, ensure_utc
+from clickmarts.session import build_session
 
 
 def find_job(name: str):
@@ -44,9 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.data_dir:
         parser.error("data_dir is required")
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession() or build_session()
-    ensure_utc(spark)
+    spark = build_session()
     result = find_job(args.job)(spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)

@@ -342,7 +342,7 @@ def upsert_product_dimension_job(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- streaming
 
 def _shop_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.event_stream(spark, data_dir, "shop_events.parquet")
+    return streaming.stored_event_stream(spark, f"{data_dir}/shop_events.parquet")
 
 
 def _stream_state(spark: SparkSession, name: str) -> tuple[str, str, str]:

@@ -71,7 +71,10 @@ def land_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = spark.read.parquet(landing)
     # The folder name holds the source path escaped twice: once as a partition
     # value, once more in the file URI.
-    source = F.url_decode(F.url_decode(F.regexp_extract("file_name", r"file_name=([^/]+)/", 1)))
+    # Neither escapes a plus sign, which url_decode would take for a space.
+    source = F.regexp_extract("file_name", r"file_name=([^/]+)/", 1)
+    for _ in range(2):
+        source = F.url_decode(F.replace(source, F.lit("+"), F.lit("%2B")))
     return landed.groupBy(source.alias("file_name")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

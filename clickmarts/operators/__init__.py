@@ -1 +1 @@
-"""Reusable relational building blocks: numbering, top-k, profiles, checks, skew splitting."""
+"""Reusable relational building blocks: numbering, top-k, profiles, checks, neighbours within a key."""

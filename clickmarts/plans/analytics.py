@@ -9,14 +9,11 @@ task instead of a hot shuffle partition.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmarts.functions import columns as C
-from clickmarts.operators import skew
-from clickmarts.operators.relational import global_row_number
+from clickmarts.operators.sequence import with_neighbour
 
 
 def _flag(event_type: str) -> F.Column:
@@ -176,51 +173,14 @@ def monthly_cohort_retention(events: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- transitions
 
-def _transitions_by_window(rows: DataFrame) -> DataFrame:
-    """(from_type, to_type) of consecutive rows, one window per session."""
-    order = Window.partitionBy("user_session").orderBy(
-        *[F.col(c).asc_nulls_first() for c in ("event_time", "event_type", "product_id")])
-    return (rows.select(F.lag("event_type").over(order).alias("from_type"),
-                        F.col("event_type").alias("to_type"),
-                        F.row_number().over(order).alias("_position"))
-            .where(F.col("_position") > 1).drop("_position"))
-
-
-def _transitions_by_numbering(rows: DataFrame, num_partitions: int | None) -> DataFrame:
-    """(from_type, to_type) of consecutive rows, for sessions too large for one
-    task: rows are numbered in one global order and joined to their
-    predecessors on the unique row number."""
-    order = [F.col(c).asc_nulls_first() for c in ("user_session", "event_time", "event_type", "product_id")]
-    numbered = global_row_number(rows, order, "row_id", num_partitions)
-    current = numbered.select("row_id", "user_session", F.col("event_type").alias("to_type"))
-    previous = numbered.select((F.col("row_id") + 1).alias("row_id"),
-                               F.col("user_session").alias("prev_session"),
-                               F.col("event_type").alias("from_type"))
-    return (current.join(previous, "row_id")
-            .where(F.col("user_session") == F.col("prev_session"))
-            .select("from_type", "to_type"))
-
-
-def event_type_transitions(events: DataFrame, num_partitions: int | None = None,
-                           hot_rows: int = skew.HOT_ROWS) -> DataFrame:
+def event_type_transitions(events: DataFrame) -> DataFrame:
     """Counts of consecutive event-type pairs within sessions (ordered by time,
-    type and product), and each pair's share of transitions from its type.
-
-    Ordinary sessions use a window per session.  Sessions with more than
-    ``hot_rows`` rows (a bot session may hold a third of all rows) are
-    numbered in one range-partitioned global order instead, and each row is
-    joined to the row numbered one before it, so they are spread over every
-    task.
-    """
+    type and product), and each pair's share of transitions from its type."""
     rows = (events.where(C.valid_session() & F.col("event_time").isNotNull())
             .select("user_session", "event_time", "event_type", "product_id"))
-    normal, hot = skew.split_hot(rows, "user_session", hot_rows)
-    parts = []
-    if normal is not None:
-        parts.append(_transitions_by_window(normal))
-    if hot is not None:
-        parts.append(_transitions_by_numbering(hot, num_partitions))
-    pairs = reduce(DataFrame.unionByName, parts)
+    linked = with_neighbour(rows, "user_session", "event_time", ["event_time", "event_type", "product_id"], "previous")
+    pairs = linked.where("previous IS NOT NULL").select(
+        F.col("previous.event_type").alias("from_type"), F.col("event_type").alias("to_type"))
     counts = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n"))
     total_from = F.sum("n").over(Window.partitionBy("from_type"))
     return counts.withColumn("share", F.col("n") / total_from)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, ShortType, TimestampType
+from pyspark.sql.types import ByteType, DoubleType, FloatType, IntegerType, ShortType, StringType, TimestampType
 
 from clickmarts.functions import columns as C
 from clickmarts.schema import LANDED_COLUMNS
@@ -43,6 +43,8 @@ def _sketch_key(df: DataFrame, name: str) -> F.Column:
         return F.when(column == 0, F.lit(0.0)).otherwise(column.cast("double")).cast("string")
     if isinstance(dtype, (IntegerType, ShortType, ByteType)):
         return column.cast("bigint")
+    if isinstance(dtype, StringType):  # the sketch skips empty strings
+        return F.when(column == "", F.lit("\0")).otherwise(column)
     return column
 
 

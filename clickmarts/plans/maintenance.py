@@ -17,16 +17,14 @@ place.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.functions import columns as C
-from clickmarts.operators import skew
-from clickmarts.operators.relational import global_row_number
+from clickmarts.operators.sequence import with_neighbour
 from clickmarts.sources import catalog
 from clickmarts.sources.bronze import source_month
+from clickmarts.session import materialize
 
 SESSION_ROLLUP_COLUMNS = ["user_session", "n_users", "first_event_time", "last_event_time",
                           "duration_seconds", "n_events", "n_views", "n_carts", "n_purchases",
@@ -39,10 +37,25 @@ def _write_ledger(df: DataFrame, path: str) -> None:
      .partitionBy("source_month").parquet(path))
 
 
+def _replaced_keys(month: DataFrame, path: str, key: str, kind: str) -> DataFrame:
+    """Keys that the ledger at ``path`` holds for the months that ``month`` replaces.
+
+    They are stored before the ledger changes, since a corrected month may lack
+    some of them, and their stored results must be worked out again too.
+    """
+    spark = month.sparkSession
+    if not catalog.path_exists(spark, path):
+        return spark.range(0).select(F.lit(None).cast(kind).alias(key))
+    months = month.select(source_month().alias("source_month")).distinct()
+    held = spark.read.parquet(path).withColumn("source_month", F.col("source_month").cast("string"))
+    return materialize(held.join(months, "source_month", "left_semi").select(key).distinct(), "replaced_keys")
+
+
 def _current(spark: SparkSession, schema: str, name: str, ddl: str) -> DataFrame:
     """The stored table, or an empty one of schema ``ddl`` before the first merge."""
-    if spark.catalog.tableExists(f"{schema}.{name}"):
-        return spark.table(f"{schema}.{name}")
+    stored = catalog.open_table(spark, schema, name)
+    if stored is not None:
+        return stored
     fields = [part.strip().split(" ", 1) for part in ddl.split(",")]
     return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
 
@@ -67,10 +80,11 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
     per-session rollup and return the stored table."""
     spark = month.sparkSession
     paths = [f"{state_root}/{part}" for part in ("session_counts", "session_users", "session_products")]
+    replaced = _replaced_keys(month, paths[0], "user_session", "string")
     for ledger, path in zip(_session_ledgers(month), paths):
         _write_ledger(ledger, path)
     counts, users, products = (spark.read.parquet(p) for p in paths)
-    touched = month.where(C.valid_session()).select("user_session").distinct()
+    touched = month.where(C.valid_session()).select("user_session").union(replaced).distinct()
 
     def mine(df: DataFrame) -> DataFrame:
         return df.join(touched, "user_session", "left_semi")
@@ -96,55 +110,14 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
 
 # --------------------------------------------------------- product dimension
 
-def _versions_by_window(observations: DataFrame) -> DataFrame:
-    """Versions of ordinary products, with windows per product; observations
-    are distinct (product, time, price), so the window order has no ties."""
-    order = Window.partitionBy("product_id").orderBy("event_time", "price")
-    starts = (observations.select("*", F.lag("price").over(order).alias("_prev"))
-              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("price")))
-              .select("product_id", "price", F.col("event_time").alias("valid_from")))
-    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from", "price"))
-    return starts.select("product_id", "price", "valid_from", following.alias("valid_to")) \
-        .withColumn("is_current", F.col("valid_to").isNull())
-
-
-def _versions_by_numbering(observations: DataFrame, num_partitions: int | None) -> DataFrame:
-    """Versions of products too large for one task.  A version starts at every
-    observation whose predecessor (by time, then price) has another price or
-    another product; the predecessor and the next version start are found by
-    numbering rows in one global order and joining each row to its neighbour."""
-    order = [F.col(c).asc_nulls_first() for c in ("product_id", "event_time", "price")]
-    numbered = global_row_number(observations, order, "rn", num_partitions)
-    prev = numbered.select((F.col("rn") + 1).alias("rn"), F.col("product_id").alias("p_product"),
-                           F.col("price").alias("p_price"))
-    starts = (numbered.join(prev, "rn", "left")
-              .where(F.col("p_product").isNull() | (F.col("p_product") != F.col("product_id"))
-                     | (F.col("p_price") != F.col("price")))
-              .select("product_id", "price", F.col("event_time").alias("valid_from")))
-    ranked = global_row_number(starts, [F.col("product_id").asc(), F.col("valid_from").asc(),
-                                        F.col("price").asc()], "vn", num_partitions)
-    following = ranked.select((F.col("vn") - 1).alias("vn"), F.col("product_id").alias("n_product"),
-                              F.col("valid_from").alias("n_from"))
-    joined = ranked.join(following, "vn", "left")
-    same = F.col("n_product") == F.col("product_id")
-    return joined.select("product_id", "price", "valid_from", F.when(same, F.col("n_from")).alias("valid_to"),
-                         F.coalesce(~same, F.lit(True)).alias("is_current"))
-
-
-def _price_versions(observations: DataFrame, num_partitions: int | None = None,
-                    hot_rows: int = skew.HOT_ROWS) -> DataFrame:
+def _price_versions(observations: DataFrame) -> DataFrame:
     """Versions from distinct (product_id, event_time, price) observations:
-    maximal runs of equal price in (time, price) order within a product.
-    Ordinary products use windows; a product with more than ``hot_rows``
-    observations (one product may hold a tenth of all events) takes the
-    global numbering path, which spreads it over every task."""
-    normal, hot = skew.split_hot(observations, "product_id", hot_rows)
-    parts = []
-    if normal is not None:
-        parts.append(_versions_by_window(normal))
-    if hot is not None:
-        parts.append(_versions_by_numbering(hot, num_partitions))
-    return reduce(DataFrame.unionByName, parts)
+    maximal runs of equal price in (time, price) order within a product."""
+    linked = with_neighbour(observations, "product_id", "event_time", ["event_time", "price"], "previous")
+    starts = linked.where("previous IS NULL OR previous.price <> price").select("product_id", "event_time", "price")
+    versions = with_neighbour(starts, "product_id", "event_time", ["event_time", "price"], "next", following=True)
+    return versions.select("product_id", "price", F.col("event_time").alias("valid_from"),
+                           F.col("next.event_time").alias("valid_to"), F.col("next").isNull().alias("is_current"))
 
 
 def product_price_observations(events: DataFrame) -> DataFrame:
@@ -154,9 +127,9 @@ def product_price_observations(events: DataFrame) -> DataFrame:
             .select("product_id", "event_time", "price").distinct())
 
 
-def product_price_dimension(events: DataFrame, hot_rows: int = skew.HOT_ROWS) -> DataFrame:
+def product_price_dimension(events: DataFrame) -> DataFrame:
     """The whole versioned price dimension computed in one pass."""
-    return _price_versions(product_price_observations(events), hot_rows=hot_rows)
+    return _price_versions(product_price_observations(events))
 
 
 def merge_product_month(month: DataFrame, state_root: str, schema: str = "marts",
@@ -168,8 +141,9 @@ def merge_product_month(month: DataFrame, state_root: str, schema: str = "marts"
     ledger = (month.where(F.col("product_id").isNotNull() & F.col("price").isNotNull()
                           & F.col("event_time").isNotNull())
               .select(source_month().alias("source_month"), "product_id", "event_time", "price").distinct())
+    replaced = _replaced_keys(month, path, "product_id", "bigint")
     _write_ledger(ledger, path)
-    touched = ledger.select("product_id").distinct()
+    touched = ledger.select("product_id").union(replaced).distinct()
     observations = (spark.read.parquet(path).join(touched, "product_id", "left_semi")
                     .select("product_id", "event_time", "price").distinct())
     fresh = _price_versions(observations)

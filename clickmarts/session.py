@@ -7,7 +7,6 @@ before any plan is built.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,29 +34,40 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "clickmarts", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the jobs in this package."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(DEFAULT_CONF)
-    conf.update(REQUIRED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
-    for key, value in conf.items():
-        builder = builder.config(key, value)
-    return ensure_utc(builder.getOrCreate())
+    """A session configured for the jobs in this package.
+
+    An active session is used as it is, but for the time zone and ``extra``.  A
+    new one takes its master and number of shuffle partitions from the caller if
+    given, else from how Python was started (``spark-submit --master``, say).
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        for key, value in (extra or {}).items():
+            if active.conf.isModifiable(key):
+                active.conf.set(key, value)
+        return ensure_utc(active)
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_CONF | REQUIRED_CONF)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return ensure_utc(builder.config(map=extra or {}).getOrCreate())
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this names a folder every executor can reach; jobs keep their
-    stores, streaming progress and lineage cuts under it.  Only when it is
-    unset (as in tests) is a folder under the session's warehouse used.
+    stores, streaming progress and lineage cuts under it.  In local mode a folder
+    under the session's warehouse is used when it is unset.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
@@ -77,15 +87,6 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return path
 
 
-def local_path(uri: str) -> str | None:
-    """The local file system path of ``uri``, or None for a remote store."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
-
-
 def materialize(df, label: str):
     """Write ``df`` once as Parquet to a fresh folder under the shared
     checkpoint root and return a DataFrame reading it.

@@ -8,7 +8,9 @@ decoding, since one archive cannot be split.  Typing then happens in Spark
 with built-in expressions.
 
 An archive that is not a readable zip file yields no event rows and one
-quarantine row with its path and the reason.
+quarantine row with its path and the reason.  So does every damaged member,
+while the other members of its archive are read.  A member is read to its end,
+which also verifies its checksum, before any of its rows is given out.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ def _decoder():
         """Arrow batches of (path, content) -> decoded member rows."""
         import io
         import zipfile
+        import zlib
 
         import pyarrow as pa
         import pyarrow.csv as pacsv
@@ -53,29 +56,38 @@ def _decoder():
             cols["error"] = pa.array([reason], pa.string())
             return pa.RecordBatch.from_pydict(cols, schema=schema)
 
+        damaged = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, KeyError,
+                   NotImplementedError, RuntimeError)  # ArrowInvalid is a ValueError
+
+        def chunks(archive, member):
+            with archive.open(member) as handle:
+                yield from pacsv.open_csv(handle, parse_options=parse, convert_options=convert,
+                                          read_options=pacsv.ReadOptions(block_size=16 << 20))
+
+        def member_rows(path, archive, member):
+            if not member.file_size:
+                return
+            for chunk in chunks(archive, member):
+                chunk.select(fields)
+            for chunk in chunks(archive, member):
+                n = chunk.num_rows
+                columns = [pa.array([path] * n, pa.string()), pa.array([member.filename] * n, pa.string()),
+                           *chunk.select(fields).columns, pa.nulls(n, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                blob = contents[i].as_py()
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(blob))
-                    members = [m for m in archive.infolist() if m.filename.endswith(".csv")]
-                    for member in members:
-                        with archive.open(member) as handle:
-                            reader = pacsv.open_csv(handle, parse_options=parse, convert_options=convert,
-                                                    read_options=pacsv.ReadOptions(block_size=16 << 20))
-                            for chunk in reader:
-                                table = pa.Table.from_batches([chunk]).select(fields)
-                                n = table.num_rows
-                                cols = {"archive_path": pa.array([path] * n, pa.string()),
-                                        "member_name": pa.array([member.filename] * n, pa.string())}
-                                for f in fields:
-                                    cols[f] = table.column(f).combine_chunks()
-                                cols["error"] = pa.nulls(n, pa.string())
-                                yield pa.RecordBatch.from_pydict(cols, schema=schema)
-                except (zipfile.BadZipFile, EOFError, OSError, ValueError, pa.ArrowInvalid) as exc:
+                    archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
+                except (*damaged, TypeError) as exc:
                     yield failure(path, f"{type(exc).__name__}: {exc}")
+                    continue
+                for member in archive.infolist():
+                    if member.filename.endswith(".csv"):
+                        try:
+                            yield from member_rows(path, archive, member)
+                        except damaged as exc:
+                            yield failure(path, f"{member.filename}: {type(exc).__name__}: {exc}")
 
     return _decode_batches
 

@@ -2,10 +2,10 @@
 
 Each stored table is written as Parquet to a new folder under the layer root
 and the catalog entry is pointed at it.  Readers keep seeing the previous
-version until the new one is complete, a rerun replaces the relation without
-deleting anything in place, and the entry can be registered again from its
-path by a later session (the default catalog lives only as long as the
-session).
+version until the new one is complete, and a rerun replaces the relation without
+deleting anything in place.  The default catalog lives only as long as the
+session, so ``open_table`` finds the newest complete version in storage and
+registers it again.
 
 The layer root is the setting ``clickmarts.warehouse`` when given, else the
 session's ``spark.sql.warehouse.dir``.
@@ -13,6 +13,7 @@ session's ``spark.sql.warehouse.dir``.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ def store_table(df: DataFrame, schema: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``schema.name`` and return the stored table."""
     spark = df.sparkSession
     ensure_schema(spark, schema)
-    path = f"{layer_root(spark)}/layers/{schema}/{name}/v-{uuid.uuid4().hex}"
+    path = f"{layer_root(spark)}/layers/{schema}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     qualified = f"`{schema}`.`{name}`"
     _drop_entry(spark, qualified)
@@ -46,6 +47,25 @@ def store_table(df: DataFrame, schema: str, name: str) -> DataFrame:
     return spark.table(qualified)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def open_table(spark: SparkSession, schema: str, name: str) -> DataFrame | None:
+    """The stored table ``schema.name``, also if an earlier session stored it; None if there is none."""
+    if not spark.catalog.tableExists(f"{schema}.{name}"):
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{layer_root(spark)}/layers/{schema}/{name}/v-*/_SUCCESS")
+        found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+        versions = sorted(str(status.getPath().getParent()) for status in found or [])
+        if not versions:
+            return None
+        ensure_schema(spark, schema)
+        spark.catalog.createTable(f"{schema}.{name}", path=versions[-1], source="parquet")
+    return spark.table(f"`{schema}`.`{name}`")
+
+
 def table_location(spark: SparkSession, schema: str, name: str) -> str:
     """The folder a stored table reads from."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{schema}`.`{name}`").collect()

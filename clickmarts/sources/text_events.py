@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from clickmarts.schema import EVENT_FIELDS
 
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 ID_FIELDS = ["product_id", "category_id", "user_id"]
 # Fields that can fail, in schema order.

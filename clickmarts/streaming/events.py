@@ -17,24 +17,25 @@ provider.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmarts.functions import columns as C
-from clickmarts.operators import skew
-from clickmarts.operators.relational import global_row_number
+from clickmarts.operators.sequence import with_neighbour, with_running_sum
 from clickmarts.schema import LANDED_EVENT_SCHEMA
 from clickmarts.sources import catalog
 from clickmarts.sources.bronze import source_month
+from clickmarts.session import ensure_utc
 
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed events as a stream of the Parquet files under ``folder`` (at any
-    depth) whose names match ``file_glob``."""
+    depth) whose names match ``file_glob``.  Dates of the stream are UTC dates,
+    so the session's time zone is set to UTC."""
+    ensure_utc(spark)
     reader = (spark.readStream.schema(LANDED_EVENT_SCHEMA).option("pathGlobFilter", file_glob)
               .option("recursiveFileLookup", True))
     if max_files_per_trigger:
@@ -42,6 +43,15 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def stored_event_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Landed events of a Parquet table as a stream; ``path`` is one file or a folder of part files."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    if status.isDirectory():
+        return event_stream(spark, path)
+    return event_stream(spark, str(location.getParent()), location.getName())
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything it found."""
     query.awaitTermination()
@@ -74,8 +84,8 @@ def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpo
     spark = df.sparkSession
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        stored = (spark.table(f"{schema}.{name}") if spark.catalog.tableExists(f"{schema}.{name}")
-                  else batch.limit(0))
+        stored = catalog.open_table(spark, schema, name)
+        stored = batch.limit(0) if stored is None else stored
         kept = stored.join(batch.select(*keys), keys, "left_anti")
         catalog.store_table(kept.unionByName(batch), schema, name)
 
@@ -83,7 +93,7 @@ def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpo
         path = f"{catalog.layer_root(spark)}/layers/{schema}/{name}/partitioned"
         batch = batch.persist()
         touched = batch.select(partition_by).distinct()
-        if spark.catalog.tableExists(f"{schema}.{name}"):
+        if catalog.path_exists(spark, f"{path}/_SUCCESS"):
             stored = spark.read.parquet(path).join(touched, partition_by, "left_semi")
             merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         else:
@@ -176,70 +186,21 @@ def watermarked_hourly_counts(stream: DataFrame, sink_path: str, checkpoint: str
 
 # ---------------------------------------------------------------- sessions
 
-def _sessions_by_window(rows: DataFrame, gap_micros: int) -> DataFrame:
-    """Activity sessions of ordinary users, one window per user.  Equal times
-    are collapsed into one weighted row first, so the window order has no ties."""
-    times = rows.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("user_id").orderBy("event_time")
-    gap = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(order))
-    starts = times.select("*", F.coalesce(gap > F.lit(gap_micros), F.lit(True)).cast("int").alias("start"))
-    numbered = starts.select("*", F.sum("start").over(order.rowsBetween(Window.unboundedPreceding, 0))
-                             .alias("session_no"))
+def activity_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per user, runs of events at most ``gap_seconds`` apart: start, end and
+    number of events (repeats counted)."""
+    times = (events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+             .groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("n")))
+    linked = with_neighbour(times, "user_id", "event_time", ["event_time"], "previous")
+    gap = F.unix_micros("event_time") - F.unix_micros("previous.event_time")
+    starts = linked.select("user_id", "event_time", "n",
+                           F.coalesce(gap > F.lit(gap_seconds * 1_000_000), F.lit(True)).cast("int").alias("start"))
+    numbered = with_running_sum(starts, "user_id", "event_time", "start", "session_no")
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
         F.sum("n").cast("bigint").alias("n_events")).drop("session_no")
 
 
-def _sessions_by_numbering(rows: DataFrame, gap_micros: int, num_partitions: int | None) -> DataFrame:
-    """Activity sessions of users too large for one task: rows are numbered in
-    one global (user, time) order; a row starts a session when the row before
-    it belongs to another user or lies more than the gap earlier, and each
-    start reaches to the row before the next start.  All joins are on unique
-    row numbers."""
-    numbered = global_row_number(rows, [F.col("user_id").asc(), F.col("event_time").asc()], "rn", num_partitions)
-    prev = numbered.select((F.col("rn") + 1).alias("rn"), F.col("user_id").alias("p_user"),
-                           F.col("event_time").alias("p_time"))
-    gap = F.unix_micros("event_time") - F.unix_micros("p_time")
-    starts = (numbered.join(prev, "rn", "left")
-              .where(F.col("p_user").isNull() | (F.col("p_user") != F.col("user_id"))
-                     | (gap > F.lit(gap_micros)))
-              .select("user_id", F.col("event_time").alias("session_start"), F.col("rn").alias("start_rn")))
-    ranked = global_row_number(starts, [F.col("start_rn").asc()], "sn", num_partitions)
-    following = ranked.select((F.col("sn") - 1).alias("sn"), F.col("start_rn").alias("next_rn"))
-    # Rows are ordered by user first, so the row before the next start (of
-    # any user) is the session's last row; the very last session ends at the
-    # last row overall.
-    last_rn = numbered.select(F.max("rn")).scalar()
-    spans = (ranked.join(following, "sn", "left")
-             .select("user_id", "session_start", "start_rn",
-                     F.coalesce(F.col("next_rn") - 1, last_rn).alias("end_rn")))
-    ends = numbered.select(F.col("rn").alias("end_rn"), F.col("event_time").alias("session_end"))
-    return (spans.join(ends, "end_rn")
-            .select("user_id", "session_start", "session_end",
-                    (F.col("end_rn") - F.col("start_rn") + 1).alias("n_events")))
-
-
-def activity_sessions(events: DataFrame, gap_seconds: int = 1800, num_partitions: int | None = None,
-                      hot_rows: int = skew.HOT_ROWS) -> DataFrame:
-    """Per user, runs of events at most ``gap_seconds`` apart: start, end and
-    number of events (repeats counted).
-
-    Ordinary users use a window per user; users with more than ``hot_rows``
-    rows (a bot may hold a third of all events) take the global numbering
-    path, which spreads one user over every task.
-    """
-    rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()) \
-        .select("user_id", "event_time")
-    gap_micros = gap_seconds * 1_000_000
-    normal, hot = skew.split_hot(rows, "user_id", hot_rows)
-    parts = []
-    if normal is not None:
-        parts.append(_sessions_by_window(normal, gap_micros))
-    if hot is not None:
-        parts.append(_sessions_by_numbering(hot, gap_micros, num_partitions))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def live_activity_sessions(stream: DataFrame, sink_path: str, checkpoint: str, gap: str = "30 minutes",
                            lateness: str = "1 hour") -> DataFrame:
     """Activity sessions emitted as they close, for live use.

@@ -76,7 +76,7 @@ def test_activity_sessions_match_definition(spark):
     df = spark.createDataFrame(rows, "user_id bigint, t string").select(
         "user_id", F.to_timestamp("t").alias("event_time"))
     got = sorted((r.user_id, str(r.session_start), str(r.session_end), r.n_events)
-                 for r in streaming.activity_sessions(df, num_partitions=3).collect())
+                 for r in streaming.activity_sessions(df).collect())
     assert got == [
         (1, "2026-01-01 00:00:00", "2026-01-01 00:30:00", 2),
         (1, "2026-01-01 01:00:01", "2026-01-01 01:00:01", 2),
