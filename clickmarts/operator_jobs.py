@@ -10,12 +10,14 @@ by itself on real data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.functions import columns as C
 from clickmarts.operators import checks
+from clickmarts.operators.profile import raw_nan
 from clickmarts.operators.relational import collect_newest_first, global_row_number, top_k
 from clickmarts.plans import gold, quality, silver
 from clickmarts.schema import EVENT_FIELDS
@@ -242,8 +244,16 @@ def _profile(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return quality.profile_raw_columns(text_rows).select("column_name", *columns)
 
 
+def _field_statistics(spark: SparkSession, data_dir: str, **statistics: Callable[[Column], Column]) -> DataFrame:
+    """Statistics that need no distinct values, of every text field, from one aggregate."""
+    text_rows = read_table(spark, data_dir, "event_text_rows")
+    fields = [F.struct(F.lit(name).alias("column_name"), *[measure(F.col(name)).alias(statistic) for statistic, measure in statistics.items()])
+              for name in EVENT_FIELDS]
+    return text_rows.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+
+
 def profile_total_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "total_count")
+    return _field_statistics(spark, data_dir, total_count=lambda field: F.count(F.lit(1)))
 
 
 def profile_distinct_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,19 +265,19 @@ def profile_id_distinct_count_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def profile_length_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "min_length", "max_length")
+    return _field_statistics(spark, data_dir, min_length=lambda field: F.min(F.length(field)), max_length=lambda field: F.max(F.length(field)))
 
 
 def profile_null_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "null_count")
+    return _field_statistics(spark, data_dir, null_count=lambda field: F.count_if(field.isNull()))
 
 
 def profile_nan_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "nan_count")
+    return _field_statistics(spark, data_dir, nan_count=lambda field: F.count_if(raw_nan(field)))
 
 
 def profile_empty_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _profile(spark, data_dir, "empty_count")
+    return _field_statistics(spark, data_dir, empty_count=lambda field: F.count_if(field == ""))
 
 
 def profile_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

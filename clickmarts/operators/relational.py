@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmarts.session import job_folder
@@ -41,7 +41,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
     order columns, so partitions hold similar numbers of rows.
     """
     spark = df.sparkSession
-    pos, part, seq = "_cm_pos", "_cm_part", "_cm_seq"
+    pos, part, seq, offset = "_cm_pos", "_cm_part", "_cm_seq", "_cm_offset"
     keyed = df.withColumn(pos, F.monotonically_increasing_id())
     full_order = list(order) + [F.col(pos).asc()]
     path = job_folder(spark, "numbering", fresh=True)
@@ -56,17 +56,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
      .drop(pos)
      .write.parquet(path))
     tagged = spark.read.parquet(path)
-    # One count per range partition (one number per task, whatever the data
-    # size): their running sums are the partitions' offsets, inlined as a
-    # literal array, so numbering needs neither a join nor a global window.
-    counts = dict(tagged.groupBy(part).count().collect())
-    offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(v).cast("bigint") for v in offsets]), F.col(part) + 1)
-    return (tagged.withColumn(name, (offset + F.col(seq) + F.lit(1)).cast("bigint"))
-            .drop(part, seq))
+    # One row per range partition, whatever the data size: the rows before it.
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(part).agg(F.count(F.lit(1)).alias(offset))
+               .withColumn(offset, F.coalesce(F.sum(offset).over(before), F.lit(0))))
+    return (tagged.join(F.broadcast(offsets), part)
+            .withColumn(name, (F.col(offset) + F.col(seq) + F.lit(1)).cast("bigint"))
+            .drop(part, seq, offset))
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",

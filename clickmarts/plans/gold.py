@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from clickmarts.functions import columns as C
 from clickmarts.operators.relational import collect_newest_first, rank_rows, top_k
-from clickmarts.plans import silver
 from clickmarts.session import materialize
 
 
@@ -243,19 +242,3 @@ def gold_sessions_per_user(sessions: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("total_sessions")))
     mean = per_user.select(F.avg("total_sessions")).scalar()
     return per_user.select("user_id", "total_sessions", mean.alias("avg_sessions_per_user"))
-
-
-def gold_reports(raw: DataFrame) -> dict[str, DataFrame]:
-    """All six gold reports straight from raw events."""
-    events = silver.valid_events(raw)
-    product = silver.silver_product(raw)
-    category = silver.silver_product_category(raw)
-    sessions = silver.silver_user_session(raw)
-    return {
-        "gold_high_traffic_days": gold_high_traffic_days(events),
-        "gold_most_popular_brand": gold_most_popular_brand(events, product),
-        "gold_most_popular_product": gold_most_popular_product(events, product),
-        "gold_most_popular_category": gold_most_popular_category(events, product, category),
-        "gold_most_recent_users": gold_most_recent_users(events, sessions),
-        "gold_sessions_per_user": gold_sessions_per_user(sessions),
-    }
