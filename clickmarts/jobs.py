@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import (analytics, approximate, gold, graph, learning, maintenance, publish,
+from clickmarts.plans import (analytics, approximate, behaviour, gold, graph, learning, maintenance, publish,
                               quality, silver)
 from clickmarts.session import job_folder, materialize
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
@@ -424,3 +424,19 @@ def category_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_length_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.session_length_distribution(shop_events(spark, data_dir))
+
+
+def basket_size_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.basket_size_report(shop_events(spark, data_dir))
+
+
+def repeat_purchase_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.repeat_purchase_interval(shop_events(spark, data_dir))
+
+
+def brand_switching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.brand_switching(shop_events(spark, data_dir))
+
+
+def delivery_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.delivery_drift_report(shop_events(spark, data_dir))
