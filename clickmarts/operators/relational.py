@@ -16,8 +16,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmarts.session import job_folder
@@ -56,10 +57,12 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_i
      .drop(pos)
      .write.parquet(path))
     tagged = spark.read.parquet(path)
-    # One row per range partition, whatever the data size: the rows before it.
-    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (tagged.groupBy(part).agg(F.count(F.lit(1)).alias(offset))
-               .withColumn(offset, F.coalesce(F.sum(offset).over(before), F.lit(0))))
+    # One count per range partition, whatever the data size; their running sums
+    # are the rows before each partition.
+    counts = sorted(tagged.groupBy(part).count().collect())
+    before = accumulate((count for _, count in counts), initial=0)
+    offsets = spark.createDataFrame(
+        [(at, rows) for (at, _), rows in zip(counts, before)], f"{part} int, {offset} bigint")
     return (tagged.join(F.broadcast(offsets), part)
             .withColumn(name, (F.col(offset) + F.col(seq) + F.lit(1)).cast("bigint"))
             .drop(part, seq, offset))
