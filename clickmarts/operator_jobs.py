@@ -120,9 +120,14 @@ def join_events_product_category_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def join_events_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user of a valid session beside the session's events by type.
+
+    Events are counted before the join: a session that many users share would
+    otherwise pair each of its events with each of them.
+    """
     raw = raw_events(spark, data_dir)
-    events = silver.valid_events(raw).select(*_EVENT_SIDE)
-    return events.join(silver.silver_user_session(raw), "user_session")
+    counts = silver.valid_events(raw).groupBy("user_session", "event_type").agg(F.count(F.lit(1)).alias("n_events"))
+    return silver.silver_user_session(raw).join(counts, "user_session").select("user_session", "user_id", "event_type", "n_events")
 
 
 # --------------------------------------------------------------- aggregates
@@ -151,9 +156,10 @@ def agg_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest event time per (session, user) pair."""
-    joined = join_events_session_job(spark, data_dir)
-    return joined.groupBy("user_session", "user_id").agg(F.max("event_time").alias("latest_event_time"))
+    """Latest event time of the session for every (session, user) pair."""
+    raw = raw_events(spark, data_dir)
+    latest = gold.latest_session_times(silver.valid_events(raw))
+    return silver.silver_user_session(raw).join(latest, "user_session").select("user_session", "user_id", "latest_event_time")
 
 
 def agg_ordered_array_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,19 +210,21 @@ def session_recency_ranking(events: DataFrame, sessions: DataFrame) -> DataFrame
             .select("user_session", "user_id", "latest_event_time", "recent_event_types"))
 
 
+def latest_session_times(events: DataFrame) -> DataFrame:
+    """Each session's latest event time, combined on the map side."""
+    return events.groupBy("user_session").agg(F.max("event_time").alias("latest_event_time"))
+
+
 def gold_most_recent_users(events: DataFrame, sessions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most recently active (session, user) pairs with their histories.
 
     The winners are found from per-session latest times alone; only their
-    sessions' events are then collected into arrays, so no history is built
-    for the millions of sessions that do not make the list.
+    sessions' events are then read again and collected.
     """
-    type_counts = _session_type_counts(events)
-    latest = type_counts.groupBy("user_session").agg(F.max("event_time").alias("latest_event_time"))
-    winners = top_k(latest.join(sessions, "user_session"), recency_order(), k)
+    winners = materialize(top_k(latest_session_times(events).join(sessions, "user_session"), recency_order(), k), "recent_users")
     # At most k sessions: a proven bound, so broadcasting them is safe.
-    chosen = type_counts.join(F.broadcast(winners.select("user_session").distinct()), "user_session")
-    histories = _session_histories(chosen).drop("latest_event_time")
+    chosen = events.join(F.broadcast(winners.select("user_session").distinct()), "user_session", "left_semi")
+    histories = _session_histories(_session_type_counts(chosen)).drop("latest_event_time")
     return (top_k(winners.join(histories, "user_session"), recency_order(), k)
             .select("user_id", "latest_event_time", "recent_event_types"))
 

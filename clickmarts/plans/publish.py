@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickmarts.operators.checks import test_summary
 from clickmarts.plans import gold, silver
+from clickmarts.session import materialize
 from clickmarts.sources import catalog
 
 SILVER_TABLES = ["silver_product", "silver_product_category", "silver_user_session"]
@@ -55,14 +56,16 @@ def publish_layers(raw: DataFrame) -> DataFrame:
         catalog.share_table(spark, source, "staging", name)
 
     events = events_view
+    # The three popularity reports share one count of the fact per product.
+    counts = materialize(gold.product_event_counts(events), "product_counts")
     product = spark.table("silver.silver_product")
     category = spark.table("silver.silver_product_category")
     sessions = spark.table("silver.silver_user_session")
     reports = {
         "gold_high_traffic_days": gold.gold_high_traffic_days(events),
-        "gold_most_popular_brand": gold.gold_most_popular_brand(events, product),
-        "gold_most_popular_product": gold.gold_most_popular_product(events, product),
-        "gold_most_popular_category": gold.gold_most_popular_category(events, product, category),
+        "gold_most_popular_brand": gold.gold_most_popular_brand(counts, product),
+        "gold_most_popular_product": gold.gold_most_popular_product(counts, product),
+        "gold_most_popular_category": gold.gold_most_popular_category(counts, product, category),
         "gold_most_recent_users": gold.gold_most_recent_users(events, sessions),
         "gold_sessions_per_user": gold.gold_sessions_per_user(sessions),
     }
