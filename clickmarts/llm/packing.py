@@ -31,6 +31,8 @@ REMEMBERED = 500_000
 
 #: A space beside other white space, where the split at spaces could change ids.
 _UNEVEN_SPACE = re.compile(r"\s (\s|$)")
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 class TokenBytes(dict):
@@ -38,18 +40,32 @@ class TokenBytes(dict):
 
     Byte-level vocabularies split a text before a single space in any case, so
     the ids of a text are those of its words in turn, and frequent words are
-    encoded once per Python worker.
+    encoded once per Python worker.  New words are encoded together and told
+    apart by the ids that begin with a space.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.begins[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(one.ids, dtype="<u4").tobytes() for one in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it."""
+        text = " " + " ".join(words)
+        if not _UNEVEN_SPACE.search(text):
+            ids = self._encode([text])[0]
+            starts = (4 * np.flatnonzero(self.begins[np.frombuffer(ids, dtype="<u4")])).tolist()
+            if len(starts) == len(words):
+                return [ids[low:high] for low, high in zip(starts, [*starts[1:], len(ids)])]
+        return self._encode([" " + word for word in words])
+
     def encode(self, text: str) -> bytes:
         if _UNEVEN_SPACE.search(text):
             return self._encode([text])[0]
@@ -58,7 +74,7 @@ class TokenBytes(dict):
             if len(self) + len(new) > REMEMBERED:
                 self.clear()
                 new = [*{*words}]
-            self.update(zip(new, self._encode([" " + word for word in new])))
+            self.update(zip(new, self._encode_words(new)))
         return (self._encode([head])[0] if head else b"") + b"".join(map(self.__getitem__, words))
 
 
