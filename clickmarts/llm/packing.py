@@ -27,7 +27,7 @@ from clickmarts.session import materialize
 #: Ranks that share a key when pieces look up their slots.
 RANK_BLOCK = 1 << 12
 #: Distinct space-divided pieces of text whose ids a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 #: A space beside other white space, where the split at spaces could change ids.
 _UNEVEN_SPACE = re.compile(r"\s (\s|$)")
