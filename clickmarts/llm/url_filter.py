@@ -10,16 +10,14 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from clickmarts.session import materialize
 
-#: Most frequent words kept by the unigram model, and tokens kept by the naive Bayes model.
-VOCABULARY = 50_000
 LONGEST_WORD = 20
 
 #: Verdict, host and path prefix.
@@ -49,28 +47,18 @@ def fitting_rule(rules: list[tuple[str, str, str]]) -> Column:
     return found
 
 
-def most_frequent(counts: DataFrame, limit: int) -> list[Row]:
-    """The rows of highest ``n``, at most ``limit``; of rows alike in ``n``, all or none."""
-    counts = materialize(counts, "frequencies")
-    levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows"))
-    reached = F.sum("rows").over(Window.orderBy(F.desc("n")))
-    least = levels.withColumn("reached", reached).where(F.col("reached") <= limit).agg(F.min("n")).first()[0]
-    return counts.where(F.col("n") >= least).collect() if least is not None else []
-
-
-def word_costs(pages: DataFrame, html: str = "html") -> dict[str, float]:
-    """Negative log frequency of the most frequent a-z words in the text of all pages."""
+def word_counts(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Rows (word, n): how often the text of all pages has each a-z word."""
     text = F.lower(F.regexp_replace(html, r"<[^>]*>", " "))
     words = pages.select(F.explode(F.split(text, r"[^a-z]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    top = most_frequent(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), VOCABULARY)
-    total = sum(row["n"] for row in top)
-    return {row["word"]: math.log(total / row["n"]) for row in top}
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def split_name(name: str, costs: dict[str, float]) -> list[str]:
+def split_name(name: str, costs: dict[str, float], highest: float | None = None) -> list[str]:
     """The likeliest words that ``name`` joins.  Letters outside all words stay
-    together as one unknown word, each at a cost above that of any known one."""
-    unknown = max(costs.values(), default=0.0) + 5.0
+    together as one unknown word, each at a cost above that of any known one.
+    ``highest`` is the highest cost of all words, if ``costs`` has only some."""
+    unknown = (max(costs.values(), default=0.0) if highest is None else highest) + 5.0
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = [(best[end - 1][0] + unknown, end - 1)]
@@ -90,14 +78,37 @@ def split_name(name: str, costs: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
-def _tokens(costs: dict[str, float]):
-    split = lru_cache(maxsize=100_000)(lambda label: split_name(label, costs))
+@F.pandas_udf(ArrayType(StringType()))
+def _pieces(hosts: pd.Series, paths: pd.Series) -> pd.Series:
+    """Host labels and path words, marked as such; numbers count as 0."""
+    def pieces(text: str, kind: str) -> list[str]:
+        return [f"{kind}:{'0' if piece.isdigit() else piece.lower()}" for piece in re.findall(r"[^\W\d_]+|\d+", text)]
+    return pd.Series([pieces(host, "host") + pieces(path, "path") for host, path in zip(hosts, paths)], dtype=object)
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _possible_words(labels: pd.Series) -> pd.Series:
+    return pd.Series([list({run[start:end] for run in re.findall("[a-z]+", label) for start in range(len(run))
+                            for end in range(start + 1, min(start + LONGEST_WORD, len(run)) + 1)}) for label in labels], dtype=object)
+
+
+def split_labels(labels: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rows (label, words) for distinct ``label``s, split by the word ``counts``.
 
-    def tokens(host: str, path: str) -> list[str]:
-        labels = re.findall(r"[^\W\d_]+|\d+", host)
-        found = [f"host:{word}" for label in labels for word in (split(label) if not label.isdigit() else ["0"])]
-        return found + [f"path:{'0' if word.isdigit() else word.lower()}" for word in re.findall(r"[^\W\d_]+|\d+", path)]
-    return tokens
+    Each label meets only the counts of words that it contains, so the counts
+    can be of any size.
+    """
+    size = counts.agg(F.sum("n").alias("total"), F.min("n").alias("least")).first()
+    total, highest = size["total"] or 1, math.log((size["total"] or 1) / (size["least"] or 1))
+    known = (labels.select("label", F.explode(_possible_words("label")).alias("word")).join(counts, "word")
+             .groupBy("label").agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("n")))
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, known: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([split_name(name, {} if words is None else {word: math.log(total / n) for word, n in zip(words, ns)}, highest)
+                          for name, words, ns in zip(names, known, counts)], dtype=object)
+
+    return labels.join(known, "label", "left").select("label", split("label", "known", "n").alias("words"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -108,29 +119,32 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     urls, and urls without ``://``, have an empty host and path.  Where the rules
     decide no URL at all, there is nothing to learn from and URLs are allowed.
     """
-    costs = word_costs(pages)
-    urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path")).withColumn("found", fitting_rule(rules))
-
-    @F.pandas_udf("array<string>")
-    def tokens(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_tokens(costs), hosts, paths)), dtype=object)
-
-    blocked = F.count_if(F.col("found.verdict") == "block")
-    allowed = F.count_if(F.col("found.verdict") == "allow")
-    decided = urls.where("found IS NOT NULL")
-    prior = decided.agg(blocked.alias("b"), allowed.alias("a")).first()
-    seen = most_frequent(decided.select("found", F.explode(tokens("host", "path")).alias("token")).groupBy("token")
-                         .agg(blocked.alias("b"), allowed.alias("a"), F.count(F.lit(1)).alias("n")), VOCABULARY)
-    in_blocked, in_allowed = (sum(row[k] for row in seen) + len(seen) + 1 for k in "ba")
-    odds = {row["token"]: math.log((row["b"] + 1) / in_blocked) - math.log((row["a"] + 1) / in_allowed) for row in seen}
-    start = math.log((prior["b"] + 1) / (prior["a"] + 1)) if seen else -1.0
-
-    @F.pandas_udf("double")
-    def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        split = _tokens(costs)
-        return pd.Series([start + sum(odds.get(token, 0.0) for token in split(*url)) for url in zip(hosts, paths)], dtype=float)
-
-    judged = urls.withColumn("block_score", score("host", "path"))
+    urls = materialize(pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+                       .withColumn("found", fitting_rule(rules)).withColumn("pieces", _pieces("host", "path"))
+                       .withColumn("row", F.monotonically_increasing_id()), "urls")
+    blocked = F.count_if(F.col("found.verdict") == "block").alias("b")
+    allowed = F.count_if(F.col("found.verdict") == "allow").alias("a")
+    prior = urls.agg(blocked, allowed).first()
+
+    # Pieces are counted before they are split into tokens, so a common one is split once.
+    placed = urls.select("row", "found", F.explode("pieces").alias("piece"))
+    pieces = materialize(placed.groupBy("piece").agg(blocked, allowed), "url_pieces")
+    labels = pieces.where(F.col("piece").startswith("host:")).select(F.expr("substring(piece, 6)").alias("label"))
+    split = split_labels(labels, materialize(word_counts(pages), "word_counts")).select(
+        F.concat(F.lit("host:"), "label").alias("piece"), F.explode("words").alias("word"))
+    tokens = materialize(pieces.join(split, "piece", "left").select(
+        "piece", "b", "a", F.coalesce(F.concat(F.lit("host:"), "word"), "piece").alias("token")), "url_tokens")
+
+    seen = materialize(tokens.groupBy("token").agg(F.sum("b").alias("b"), F.sum("a").alias("a")).where("a + b > 0"), "seen_tokens")
+    sums = seen.agg(F.count(F.lit(1)).alias("n"), F.sum("b").alias("b"), F.sum("a").alias("a")).first()
+    in_blocked, in_allowed = ((sums[k] or 0) + sums["n"] + 1 for k in "ba")
+    start = math.log((prior["b"] + 1) / (prior["a"] + 1)) if sums["n"] else -1.0
+    # Sums of decimals do not depend on the order of rows.
+    odds = (F.log((F.col("b") + 1) / in_blocked) - F.log((F.col("a") + 1) / in_allowed)).cast("decimal(18,12)")
+    weights = tokens.select("piece", "token").join(seen.select("token", odds.alias("odds")), "token").groupBy("piece").agg(F.sum("odds").alias("odds"))
+    scores = placed.select("row", "piece").join(weights, "piece").groupBy("row").agg(F.sum("odds").cast("double").alias("odds"))
+
+    judged = urls.join(scores, "row", "left").withColumn("block_score", F.lit(start) + F.coalesce("odds", F.lit(0.0)))
     verdict = F.coalesce("found.verdict", F.when(F.col("block_score") > 0, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"), "block_score")
 

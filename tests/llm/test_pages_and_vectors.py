@@ -2,6 +2,7 @@
 
 import hashlib
 import heapq
+import itertools
 import os
 from collections import Counter
 
@@ -45,6 +46,15 @@ def test_longest_rule_decides_and_others_are_judged(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_rare_words_split_host_names_too(spark):
+    # Made-up pages: 50,000 words twice each, and the words of the last host once.
+    common = " ".join(map("".join, itertools.islice(itertools.product("qxzjvkw", repeat=6), 50_000)))
+    urls = ["http://bread.net/"] * 3 + ["http://plum.org/fr/"] * 3 + ["http://breadbutter"]
+    pages = spark.createDataFrame([(k, url, [common, common, "bread butter"][k] if k < 3 else "") for k, url in enumerate(urls)], "page_id long, url string, html string")
+    last = url_filter.judge_urls(pages).where("page_id = 6").first()
+    assert last.verdict == "block" and last.block_score == pytest.approx(np.log(4 / 12) - np.log(1 / 15))
+
+
 def test_runs_merge_like_a_heap():
     draw = np.random.default_rng(2)
     for count in (0, 1, 2, 3, 7, 16):
