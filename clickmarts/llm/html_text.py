@@ -4,7 +4,8 @@ Every paragraph earns points for its length and commas, less its share of link
 text, and passes them to the elements around it: all to the nearest, half to the
 next, and so on.  The element with most points holds the article; siblings that
 score well belong to it too.  Navigation, adverts, notices, forms and reader
-comments are known by their tags, roles and class names and take no part.
+comments are known by their tags, roles and class names and take no part.  A form,
+or a name like ``has-sidebar``, can also wrap the article; such elements do take part.
 """
 
 from __future__ import annotations
@@ -43,29 +44,77 @@ _CLOSES = {"li": {"ul", "ol", "menu"}, "td": {"tr", "table"}, "th": {"tr", "tabl
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote dd dt td th figcaption".split())
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
-        return True
+#: How an element is marked: not at all, in a way that may also wrap the article, or for sure.
+_PLAIN, _MAYBE_ASIDE, _ASIDE = range(3)
+
+
+def _aside_mark(tag: str, attributes: str, in_article: bool) -> int:
+    if tag in ASIDE and tag != "form" or tag == "header" and not in_article:
+        return _ASIDE
+    mark = _MAYBE_ASIDE if tag == "form" else _PLAIN
     for name, value in _MARKS.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return _ASIDE
         if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main"):
-            parts = {part.lower() for part in _NAME_PARTS.findall(value)}
+            # Elementor calls every piece of a page a widget, its paragraphs too.
+            parts = {part.lower() for part in _NAME_PARTS.findall(value.replace("elementor-widget", ""))}
             if parts & ASIDE_NAMES or not in_article and parts & {"header", "masthead"}:
-                return True
-    return False
+                mark = _MAYBE_ASIDE
+    return mark
+
+
+def _points(text: str, linked: int) -> float:
+    return ((len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
 
 
 class _Tree:
     """Elements of a page as parallel lists, and its blocks of text."""
 
     def __init__(self, page: str):
-        self.tags, self.parents, self.aside = ["html"], [-1], [False]
+        self.tags, self.parents, self.aside, self.maybe = ["html"], [-1], [False], []
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.text: list[str] = []
         self.linked = 0
         self._read(page)
+        if self.maybe:
+            self._leave_out_marked()
+
+    def _leave_out_marked(self) -> None:
+        """Drop the blocks of elements that may be aside, but for those that wrap the article.
+
+        These contain main, or an article with most points of the page.  Where no
+        article stands outside marked elements, they may also contain a smaller one or
+        most points, together with an h1 or nearly all text that is not in other marked
+        elements: comments and lists of related articles do not.
+        """
+        marked, inside, own = set(self.maybe), [0.0] * len(self.tags), [0.0] * len(self.tags)
+        for element, text, linked in self.blocks:
+            inside[element] += _points(text, linked)
+        total, nearest = sum(inside), [0] * len(self.tags)
+        for element in range(1, len(self.tags)):  # parents come first
+            nearest[element] = element if element in marked else nearest[self.parents[element]]
+        for element, points in enumerate(inside):
+            own[nearest[element]] += points
+        article, main, title = [0.0] * len(self.tags), [False] * len(self.tags), [False] * len(self.tags)
+        for element in range(len(self.tags) - 1, 0, -1):
+            parent, tag = self.parents[element], self.tags[element]
+            inside[parent] += inside[element]
+            article[parent] = max(article[parent], article[element], inside[element] if tag == "article" else 0.0)
+            main[parent] |= (main[element] or tag == "main") and not self.aside[element]
+            title[parent] |= title[element] or tag == "h1"
+        holders = {nearest[element] for element, tag in enumerate(self.tags) if tag in ("article", "main") and not self.aside[element]}
+        outside, shown = own[0], 0 in holders
+        for element in sorted(marked, key=lambda element: (not main[element], not title[element], -inside[element], element)):
+            above = nearest[self.parents[element]]
+            wraps = main[element] or article[element] > total / 2 or not shown and (article[element] > 0 or inside[element] > total / 2) and (
+                title[element] or inside[element] > 10 * outside)
+            if wraps and above not in marked:
+                marked.remove(element)
+                outside, shown = outside + own[element], shown or element in holders
+        for element in range(1, len(self.tags)):
+            self.aside[element] |= element in marked or self.aside[self.parents[element]]
+        self.blocks = [block for block in self.blocks if not self.aside[block[0]]]
 
     def _end_block(self, element: int) -> None:
         text = " ".join("".join(self.text).split())
@@ -126,7 +175,10 @@ class _Tree:
                     continue
                 self.tags.append(tag)
                 self.parents.append(stack[-1])
-                self.aside.append(self.aside[stack[-1]] or _is_aside(tag, match[3], articles > 0))
+                mark = _ASIDE if self.aside[stack[-1]] else _aside_mark(tag, match[3], articles > 0)
+                self.aside.append(mark == _ASIDE)
+                if mark == _MAYBE_ASIDE:
+                    self.maybe.append(len(self.tags) - 1)
                 stack.append(len(self.tags) - 1)
                 counts[tag] = counts.get(tag, 0) + 1
                 articles += tag in ("article", "main")
@@ -147,7 +199,7 @@ def main_text(page: str | None) -> str:
         return ""
     scores = [0.0] * len(tree.tags)
     for element, text, linked in tree.blocks:
-        points = ((len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+        points = _points(text, linked)
         holder = tree.parents[element] if tree.tags[element] in _PARAGRAPHS else element
         for level in range(1, 6):
             if holder < 0:

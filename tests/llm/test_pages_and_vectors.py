@@ -28,6 +28,21 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout has-sidebar">', "</div>"), ('<div class="elementor-widget elementor-widget-text"><div class="elementor-widget-container">', "</div></div>"),
+    ('<form id="aspnetForm" action="./">', "</form>"), ('<form><div class="layout has-sidebar">', "</div></form>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_marked_wrappers_keep_the_article(start, end, tag):
+    # Made-up pages: comments longer than the article, and a notice outside the wrapper.
+    story = f"<{tag}><h1>Bread</h1><p>Flour, water, salt and time make a good loaf of bread.</p><p>Short.</p></{tag}>"
+    comments = '<div class="comments">' + "<article><p>Nice, thanks, really, very, very good.</p></article>" * 5 + "</div>"
+    notice = '<div class="cookies"><p>We use cookies, as most sites do, for many reasons.</p></div>'
+    expected = "Bread\nFlour, water, salt and time make a good loaf of bread.\nShort."
+    for page in (f"{notice}{start}<ul class='menu'><li>Home</ul>{story}{comments}{end}", f"{start}{story}{end}{notice}", f"{story}{comments}{notice}"):
+        assert html_text.main_text(f"<html><body>{page}</body></html>") == expected
+    assert html_text.main_text(f"{notice}{start}<article><h1>Bread</h1></article>{end}") == "Bread"
+
+
 def test_host_names_split_into_likely_words():
     costs = {"bread": 3.0, "butter": 3.0, "but": 2.0, "ter": 9.0, "and": 1.0}
     assert url_filter.split_name("breadandbutter", costs) == ["bread", "and", "butter"]
