@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and commas, less its share of link
 text, and passes them to the elements around it: all to the nearest, half to the
-next, and so on.  The element with most points holds the article; siblings that
-score well belong to it too.  Navigation, adverts, notices, forms and reader
+next, and so on.  The element with most points holds the article.  Where the page
+marks its article as such, only siblings that score well belong to it too; elsewhere
+all text around it does, but for lists of links.  Navigation, adverts, notices, forms and reader
 comments are known by their tags, roles and class names and take no part.  A form,
 or a name like ``has-sidebar``, can also wrap the article; such elements do take part.
 """
@@ -68,6 +69,10 @@ def _points(text: str, linked: int) -> float:
     return ((len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
 
 
+def _is_prose(tag: str, text: str, linked: int) -> bool:
+    return linked < len(text) / 2 or tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+
+
 class _Tree:
     """Elements of a page as parallel lists, and its blocks of text."""
 
@@ -215,13 +220,22 @@ def main_text(page: str | None) -> str:
     for element, parent in enumerate(tree.parents):
         if parent == tree.parents[best] and (tree.tags[element] == "h1" or scores[element] >= max(0.2 * scores[best], 0.1)):
             chosen.add(element)
-    if inside < 0:  # paragraphs beside the best element have no points of their own
-        chosen |= {element for element, text, linked in tree.blocks
-                   if tree.parents[element] == tree.parents[best] and (len(text) >= 80 and linked < len(text) / 4)}
+    around = set()
+    if inside < 0:  # the article may be spread over many elements, at any level
+        above = tree.parents[best]
+        while above >= 0:
+            around.add(above)
+            above = tree.parents[above]
+        branch = list(range(len(tree.tags)))  # the outermost element that does not hold the best one
+        for element, parent in enumerate(tree.parents):
+            if parent >= 0 and parent not in around:
+                branch[element] = branch[parent]
+        chosen |= {branch[element] for element, text, linked in tree.blocks if _is_prose(tree.tags[element], text, linked)} - around
     kept = [False] * len(tree.tags)
     for element, parent in enumerate(tree.parents):  # parents come first
         kept[element] = element in chosen or parent >= 0 and kept[parent]
-    return "\n".join(text for element, text, _ in tree.blocks if kept[element])
+    return "\n".join(text for element, text, linked in tree.blocks
+                     if kept[element] or element in around and _is_prose(tree.tags[element], text, linked))
 
 
 @F.pandas_udf(StringType())

@@ -43,6 +43,16 @@ def test_marked_wrappers_keep_the_article(start, end, tag):
     assert html_text.main_text(f"{notice}{start}<article><h1>Bread</h1></article>{end}") == "Bread"
 
 
+def test_article_spread_over_siblings_is_kept_whole():
+    # A made-up page without article or main: one long part among short ones, at two levels.
+    long = "Flour, water, salt and time make a good loaf of bread, as bakers know. " * 9
+    page = f"""<body><div><a href="/">Home</a> <a href="/b">Bread</a></div><div class="menu">Menu</div><h1>Bread</h1>Bare text.
+    <div><h2>Start</h2><p>Brief.</p><div><p>{long}</p><p>{long}</p></div><h3>Next</h3><div><h4>Oven</h4><p>Hot.</p></div><p>Wait.</p></div>
+    <div><h2><a href="#">End</a></h2><p>Eat.</p></div><div class="related"><p>Other news, of today, and of yesterday.</p></div></body>"""
+    assert html_text.main_text(page).split("\n") == [
+        "Bread", "Bare text.", "Start", "Brief.", long.strip(), long.strip(), "Next", "Oven", "Hot.", "Wait.", "End", "Eat."]
+
+
 def test_host_names_split_into_likely_words():
     costs = {"bread": 3.0, "butter": 3.0, "but": 2.0, "ter": 9.0, "and": 1.0}
     assert url_filter.split_name("breadandbutter", costs) == ["bread", "and", "butter"]
