@@ -7,13 +7,19 @@ with a probability near 2**-64, so comparing hashes stands for comparing text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
 _BLOCK = 1 << 18
+#: Bytes of text that a task hashes together.
+BLOCK_BYTES = 1 << 23
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(_BLOCK, _BASE, dtype=np.uint64), dtype=np.uint64)
 _INVERSES = np.cumprod(np.full(_BLOCK, pow(_BASE, -1, 1 << 64), dtype=np.uint64), dtype=np.uint64)
@@ -79,3 +85,15 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     """
     words = word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
     return np.unique(run_hashes(words, min(width, max(len(words), 1))))
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], room: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` whose column text holds at most ``room`` bytes, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < len(ends):
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + room, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
