@@ -14,7 +14,7 @@ comparison; what the others need to know is already certain within the block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -28,11 +28,25 @@ from clickmarts.llm.text_hash import run_hashes, scramble, text_blocks, word_has
 SEED_WORDS = 5
 
 _LAST = (1 << 63) - 1
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _KEYS = pa.schema([("doc", pa.int64()), ("key", pa.int64()), ("first", pa.bool_()), ("followed", pa.bool_())])
 _CLEAN = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string()),
                     ("repeats", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
 
+def long_run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` words, put together from runs of 1, 2, 4 and so on."""
+    found, done, part, size = None, 0, words, 1
+    while True:
+        if width & size:
+            rest = part[done:]
+            found = rest if found is None else scramble(found[:len(rest)] * _FACTOR + rest)
+            done += size
+        if done == width:
+            return found
+        part, size = scramble(part[:-size] * _FACTOR + part[size:]), 2 * size
+
+
 class _Block:
     """The words of some texts, and every stretch of ``least`` words inside one of them."""
 
@@ -56,7 +70,7 @@ class _Block:
 
     def stretches(self) -> np.ndarray:
         """The hash of every stretch."""
-        return run_hashes(self.hashes, self.least)[self.starts]
+        return long_run_hashes(self.hashes, self.least)[self.starts]
 
 
 def _key_rows(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
@@ -67,7 +81,8 @@ def _key_rows(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
     new = other_key | np.append(True, docs[1:] != docs[:-1])[:len(keys)]
     keys, docs, first = keys[new], docs[new], other_key[new]
     followed = first & ~np.append(first[1:], True)[:len(first)]
-    return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(keys.view(np.int64)), pa.array(first), pa.array(followed)], schema=_KEYS)
+    order = np.argsort(docs, kind="stable")  # rows that share their doc compress well together
+    return pa.RecordBatch.from_arrays([pa.array(column[order]) for column in (docs, keys.view(np.int64), first, followed)], schema=_KEYS)
 
 
 def _seed_rows(least: int):
@@ -88,9 +103,18 @@ def _stretch_rows(least: int):
     return run
 
 
+def _clean_rows(doc_ids: pa.Array, words: list[list[bytes]], removed: list[int], kept: Iterable[Iterable[bytes]], repeats: list) -> pa.RecordBatch:
+    columns = [doc_ids, [len(one) for one in words], removed, [b" ".join(one).decode("utf-8", "replace") for one in kept], repeats]
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, _CLEAN)], schema=_CLEAN)
+
+
 def _cut_rows(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
+            whole = batch.filter(batch.column("keys").is_null())
+            words = [(text or b"").split() for text in whole.column("text").cast(pa.binary()).to_pylist()]
+            yield _clean_rows(whole.column("doc_id"), words, [0] * len(words), words, [[]] * len(words))
+            batch = batch.filter(batch.column("keys").is_valid())
             block, listed = _Block(batch, least), batch.column("keys")
             owners = np.repeat(np.arange(len(batch), dtype=np.uint64), listed.value_lengths().fill_null(0).to_numpy())
             repeated = scramble(owners) ^ listed.flatten().to_numpy().view(np.uint64)
@@ -104,12 +128,10 @@ def _cut_rows(least: int):
                 stay = kept[low:low + size]
                 low += size
                 removed.append(size - int(stay.sum()))
-                texts.append(b" ".join(compress(words, stay.tolist()) if removed[-1] else words).decode("utf-8", "replace"))
-                edges = np.flatnonzero(np.diff(stay, prepend=True, append=True)).tolist() if removed[-1] else []
+                texts.append(compress(words, stay.tolist()))
+                edges = np.flatnonzero(np.diff(stay, prepend=True, append=True)).tolist()
                 repeats.append([{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(block.sizes), pa.array(removed, pa.int64()), pa.array(texts, pa.string()),
-                 pa.array(repeats, _CLEAN.field("repeats").type)], schema=_CLEAN)
+            yield _clean_rows(batch.column("doc_id"), block.words, removed, texts, repeats)
     return run
 
 
