@@ -32,6 +32,7 @@ _STOPS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _STOP * 10)
 _CHUNKS = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())),
                      ("counts", pa.list_(pa.int64())), ("codes", pa.binary())])
 _PAIRS = pa.schema([("chunk", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
+_TRIPLES = pa.schema([("pair", pa.int64()), ("c", pa.int64()), ("n", pa.int64())])
 
 
 class _Chunk:
@@ -101,14 +102,15 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
-def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each chunk by their numbers over all text; -1 stands for stops and rare words."""
-    for batch in batches:
-        for row in range(len(batch)):
-            codes = np.frombuffer(batch.column("codes")[row].as_py(), dtype=np.int32)
-            numbers = np.full(int(codes.max(initial=0)) + 1, -1, dtype=np.int32)
-            numbers[batch.column("at")[row].values.to_numpy()] = batch.column("ids")[row].values.to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column("chunk").slice(row, 1), pa.array([numbers[codes].tobytes()], pa.binary())], ["chunk", "ids"])
+def _renumber(chunk: pa.Table, known: pa.Table) -> pa.Table:
+    """The words of a chunk by their numbers over all text; -1 stands for stops and rare words."""
+    found = []
+    for codes in chunk.column("codes").to_pylist():
+        codes = np.frombuffer(codes, dtype=np.int32)
+        numbers = np.full(int(codes.max(initial=0)) + 1, -1, dtype=np.int32)
+        numbers[known.column("at").to_numpy()] = known.column("id").to_numpy()
+        found.append(numbers[codes].tobytes())
+    return pa.table([chunk.column("chunk"), pa.array(found, pa.binary())], ["chunk", "ids"])
 
 
 def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,21 +122,19 @@ def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in (np.full(len(a), chunk), a, b, n)], schema=_PAIRS)
 
 
-def _triple_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _triple_rows(chunk: pa.Table, known: pa.Table) -> pa.Table:
     """Counts of a frequent pair's number and the word after it, where both make a frequent pair too."""
-    for batch in batches:
-        for row in range(len(batch)):
-            ids = np.frombuffer(batch.column("ids")[row].as_py(), dtype=np.int32).astype(np.int64)
-            a, b, pair = (batch.column(name)[row].values.to_numpy() for name in ("a", "b", "pair"))
-            width = int(ids.max()) + 1
-            order = np.argsort(a * width + b)
-            known, seen = (a * width + b)[order], ids[:-1] * width + ids[1:]
-            at = np.minimum(np.searchsorted(known, seen), len(known) - 1)
-            numbers = np.where((known[at] == seen) & (ids[:-1] >= 0) & (ids[1:] >= 0), pair[order][at], -1)
-            beside = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-            first, second, n = count_pairs(numbers[:-1][beside], ids[2:][beside])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in (np.full(len(n), batch.column("chunk")[row].as_py()), first, second, n)], schema=_PAIRS)
+    a, b, pair = (known.column(name).to_numpy() for name in ("a", "b", "pair"))
+    if not (len(chunk) and len(known)):
+        return _TRIPLES.empty_table()
+    ids = np.frombuffer(chunk.column("ids")[0].as_py(), dtype=np.int32).astype(np.int64)
+    width = int(ids.max()) + 1
+    order = np.argsort(a * width + b)
+    frequent, seen = (a * width + b)[order], ids[:-1] * width + ids[1:]
+    at = np.minimum(np.searchsorted(frequent, seen), len(frequent) - 1)
+    numbers = np.where((frequent[at] == seen) & (ids[:-1] >= 0) & (ids[1:] >= 0), pair[order][at], -1)
+    beside = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
+    return pa.table([pa.array(column) for column in count_pairs(numbers[:-1][beside], ids[2:][beside])], schema=_TRIPLES)
 
 
 def _number_frequent(rows: DataFrame, keys: list[str], least: int, name: str) -> DataFrame:
@@ -168,16 +168,14 @@ def mine_phrases(documents: DataFrame, least: int = 10, part_percent: int = 50)
     rows = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "one")).select(
         "chunk", "lang", (F.col("at") + 1).alias("at"), F.col("one.words").alias("word"), F.col("one.counts").alias("n"))
     words = _number_frequent(rows, ["lang", "word"], least, "id")
-    known = rows.drop("n").join(words.drop("n"), ["lang", "word"]).groupBy("chunk").agg(F.collect_list(F.struct("at", "id")).alias("known"))
-    numbered = materialize(chunks.select("chunk", "codes").join(known, "chunk").select("chunk", "codes", "known.at", F.col("known.id").alias("ids"))
-                           .mapInArrow(_renumber, "chunk long, ids binary"), "numbered_chunks")
+    known = rows.drop("n").join(words.drop("n"), ["lang", "word"]).select(F.col("chunk").alias("place"), "at", "id")
+    numbered = materialize(chunks.select("chunk", "codes").groupBy("chunk").cogroup(known.groupBy("place")).applyInArrow(_renumber, "chunk long, ids binary"), "numbered_chunks")
 
     rows = numbered.mapInArrow(_pair_rows, "chunk long, a long, b long, n long")
     pairs = _number_frequent(rows, ["a", "b"], least, "pair")
-    known = rows.drop("n").join(pairs.drop("n"), ["a", "b"]).groupBy("chunk").agg(F.collect_list(F.struct("a", "b", "pair")).alias("known"))
-    triples = (numbered.join(known, "chunk").select("chunk", "ids", "known.a", "known.b", "known.pair")
-               .mapInArrow(_triple_rows, "chunk long, a long, b long, n long")
-               .groupBy(F.col("a").alias("pair"), F.col("b").alias("c")).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    known = rows.drop("n").join(pairs.drop("n"), ["a", "b"]).select(F.col("chunk").alias("place"), "a", "b", "pair")
+    triples = (numbered.groupBy("chunk").cogroup(known.groupBy("place")).applyInArrow(_triple_rows, "pair long, c long, n long")
+               .groupBy("pair", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     triples = materialize(triples.join(pairs.withColumnRenamed("n", "ab"), "pair")
                           .join(pairs.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("n").alias("bc")), ["b", "c"]), "triples")
 
