@@ -9,8 +9,8 @@ its rank.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -26,62 +26,36 @@ from clickmarts.session import materialize
 
 #: Ranks that share a key when pieces look up their slots.
 RANK_BLOCK = 1 << 12
-#: Distinct space-divided pieces of text whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
 
-#: A space beside other white space, where the split at spaces could change ids.
-_UNEVEN_SPACE = re.compile(r"\s (\s|$)")
-#: How byte-level vocabularies write a space.
-_SPACE = "\u0120"
+#: How byte-level vocabularies divide a text before they merge bytes.
+_DIVISION = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class TokenBytes(dict):
-    """Token ids of texts as little-endian unsigned 32-bit integers.
-
-    Byte-level vocabularies split a text before a single space in any case, so
-    the ids of a text are those of its words in turn, and frequent words are
-    encoded once per Python worker.  New words are encoded together and told
-    apart by the ids that begin with a space.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        self.begins[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(one.ids, dtype="<u4").tobytes() for one in found]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word with a space before it."""
-        text = " " + " ".join(words)
-        if not _UNEVEN_SPACE.search(text):
-            ids = self._encode([text])[0]
-            starts = (4 * np.flatnonzero(self.begins[np.frombuffer(ids, dtype="<u4")])).tolist()
-            if len(starts) == len(words):
-                return [ids[low:high] for low, high in zip(starts, [*starts[1:], len(ids)])]
-        return self._encode([" " + word for word in words])
-
-    def encode(self, text: str) -> bytes:
-        if _UNEVEN_SPACE.search(text):
-            return self._encode([text])[0]
-        head, *words = text.split(" ")
-        if new := [word for word in {*words} if word not in self]:
-            if len(self) + len(new) > REMEMBERED:
-                self.clear()
-                new = [*{*words}]
-            self.update(zip(new, self._encode_words(new)))
-        return (self._encode([head])[0] if head else b"") + b"".join(map(self.__getitem__, words))
+def _shown_bytes() -> dict[str, int]:
+    """The character that stands for each byte in the tokens of a byte-level vocabulary file."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + at): byte for at, byte in enumerate(others)}
 
 
 @lru_cache(maxsize=1)
-def token_bytes(path: str) -> TokenBytes:
-    """The encoder of this Python worker, which later tasks use again."""
-    return TokenBytes(path)
+def byte_level_encoder(path: str):
+    """The encoder of a byte-level vocabulary file as the ``tokenizers`` library writes it.
+
+    Such a file lists its merges in the order of the ids they give, so the ids alone
+    say which bytes to merge first, and the faster ``tiktoken`` can do it.  A Python
+    worker keeps the encoder for later tasks.
+    """
+    import tiktoken
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    vocabulary, added = content["model"]["vocab"], {token["content"]: token["id"] for token in content["added_tokens"]}
+    merged = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in content["model"]["merges"]]
+    if merged != sorted(merged) or content["pre_tokenizer"]["type"] != "ByteLevel" or content["normalizer"]:
+        raise ValueError(f"{path} is not a byte-level vocabulary in the order of its merges")
+    byte = _shown_bytes()
+    ranks = {bytes(map(byte.__getitem__, token)): number for token, number in vocabulary.items() if token not in added}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_DIVISION, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _piece_batches(tokenizer: str, room: int, end_id: int):
@@ -89,12 +63,11 @@ def _piece_batches(tokenizer: str, room: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = token_bytes(tokenizer)
+        encoder = byte_level_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = tokens.encode(text.as_py() or "") + end
+                ids = np.array(encoder.encode(text.as_py() or "", allowed_special="all"), dtype="<u4").tobytes() + end
                 total = len(ids) // 4
                 first = (total - 1) % room + 1
                 bounds = [0, *range(first, total + 1, room)]

@@ -36,9 +36,10 @@ class SecretRule:
 
 #: From the BEGIN line to the next END line, whatever lies between: line ends may be
 #: escaped, and encrypted keys have headers.  A key cut off before its END line, or
-#: before another BEGIN line, reaches as far as headers and Base64 do.
+#: before another BEGIN line, reaches as far as headers and Base64 do.  The repeats that
+#: never give back (``*+``) keep long runs of line ends or headers off the matcher's stack.
 _PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
-                r"|(?:(?:\s|\\[rn])*(?:Proc-Type|DEK-Info):[A-Za-z0-9, -]*)*[A-Za-z0-9+/=\s\\]*)")
+                r"|(?:(?:\s|\\[rn])*+(?:Proc-Type|DEK-Info):[A-Za-z0-9, -]*+)*+[A-Za-z0-9+/=\s\\]*+)")
 
 #: Credential assignments, cloud access keys and long hexadecimal keys, then
 #: token formats that carry their own mark.
@@ -46,7 +47,7 @@ RULES = [
     SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}", 16),
     SecretRule("hex", r"[0-9a-f]{32,}", 32),
-    SecretRule("private_key", _PRIVATE_KEY, 40, version=2),
+    SecretRule("private_key", _PRIVATE_KEY, 40, version=3),
     SecretRule("github", r"\b(gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{60,})", 40),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", 15),
     SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 30),
