@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import (analytics, approximate, behaviour, gold, graph, learning, maintenance, publish,
-                              quality, silver)
+from clickmarts.plans import (analytics, approximate, behaviour, cleaning, gold, graph, learning, maintenance, pricing,
+                              publish, quality, silver)
 from clickmarts.session import job_folder, materialize
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
+from clickmarts.streaming import carts
 from clickmarts.streaming import events as streaming
 
 
@@ -47,6 +48,10 @@ def silver_user_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                "silver", "silver_user_session")
 
 
+def clean_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.store_table(cleaning.clean_events(shop_events(spark, data_dir)), "silver", "clean_events")
+
+
 # ------------------------------------------------------------------ staging
 
 def staging_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +250,13 @@ def publish_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_layers(raw_events(spark, data_dir))
 
 
+def reopen_published_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all layers, drop every entry as a new session would lack them, and reopen them from storage."""
+    publish.publish_layers(raw_events(spark, data_dir))
+    catalog.forget_relations(spark, [("silver", "silver_events"), *catalog.open_published(spark)])
+    return publish.reopen_layers(spark)
+
+
 # ---------------------------------------------------------------- analytics
 
 def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,6 +283,10 @@ def product_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.product_price_history(shop_events(spark, data_dir))
 
 
+def price_change_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_change_effect(shop_events(spark, data_dir))
+
+
 def top_products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_products_per_category(shop_events(spark, data_dir))
 
@@ -440,3 +456,8 @@ def brand_switching_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.delivery_drift_report(shop_events(spark, data_dir))
+
+
+def stream_abandoned_carts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint, table = _stream_state(spark, "abandoned_carts")
+    return carts.abandoned_carts(_shop_event_stream(spark, data_dir), out, checkpoint, "streams", table)

@@ -19,6 +19,7 @@ from clickmarts.functions import columns as C
 from clickmarts.operators import checks
 from clickmarts.operators.profile import raw_nan
 from clickmarts.operators.relational import collect_newest_first, global_row_number, top_k
+from clickmarts.operators.skew import join_spread
 from clickmarts.plans import gold, quality, silver
 from clickmarts.schema import EVENT_FIELDS
 from clickmarts.session import job_folder
@@ -109,14 +110,13 @@ def join_events_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event with every product variant of its id."""
     raw = raw_events(spark, data_dir)
     events = silver.valid_events(raw).select(*_EVENT_SIDE)
-    return events.join(silver.silver_product(raw), "product_id")
+    return join_spread(events, silver.silver_product(raw), "product_id")
 
 
 def join_events_product_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_events(spark, data_dir)
     events = silver.valid_events(raw).select(*_EVENT_SIDE)
-    return (events.join(silver.silver_product(raw), "product_id")
-            .join(silver.silver_product_category(raw), "category_id"))
+    return join_spread(join_spread(events, silver.silver_product(raw), "product_id"), silver.silver_product_category(raw), "category_id")
 
 
 def join_events_session_job(spark: SparkSession, data_dir: str) -> DataFrame:

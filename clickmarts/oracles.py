@@ -20,6 +20,7 @@ SAME_ROWS_AS = {
     "materialize_table": "silver_product",
     "materialize_view": "silver_events",
     "derive_event_id": "silver_events",
+    "reopen_published_layers": "publish_layers",
 }
 
 # Relations that are a part of another relation: its name and the part.

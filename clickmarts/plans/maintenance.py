@@ -17,6 +17,8 @@ place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,6 @@ from clickmarts.functions import columns as C
 from clickmarts.operators.sequence import with_neighbour
 from clickmarts.sources import catalog
 from clickmarts.sources.bronze import source_month
-from clickmarts.session import materialize
 
 SESSION_ROLLUP_COLUMNS = ["user_session", "n_users", "first_event_time", "last_event_time",
                           "duration_seconds", "n_events", "n_views", "n_carts", "n_purchases",
@@ -37,18 +38,31 @@ def _write_ledger(df: DataFrame, path: str) -> None:
      .partitionBy("source_month").parquet(path))
 
 
-def _replaced_keys(month: DataFrame, path: str, key: str, kind: str) -> DataFrame:
-    """Keys that the ledger at ``path`` holds for the months that ``month`` replaces.
+class _Replaced:
+    """Keys that the ledger holds for the months that ``month`` replaces.
 
-    They are stored before the ledger changes, since a corrected month may lack
-    some of them, and their stored results must be worked out again too.
+    A corrected month may lack some of them, and their stored results must be worked out
+    again too.  They are stored before the ledger changes and count until the table is
+    stored, so a merge that stopped in between can be repeated.
     """
-    spark = month.sparkSession
-    if not catalog.path_exists(spark, path):
-        return spark.range(0).select(F.lit(None).cast(kind).alias(key))
-    months = month.select(source_month().alias("source_month")).distinct()
-    held = spark.read.parquet(path).withColumn("source_month", F.col("source_month").cast("string"))
-    return materialize(held.join(months, "source_month", "left_semi").select(key).distinct(), "replaced_keys")
+
+    def __init__(self, month: DataFrame, ledger: str, key: str, kind: str):
+        self.spark, self.folder = month.sparkSession, f"{ledger}_replaced"
+        keys = self.spark.createDataFrame([], f"{key} {kind}")
+        if catalog.path_exists(self.spark, ledger):
+            months = month.select(source_month().alias("source_month")).distinct()
+            held = self.spark.read.parquet(ledger).withColumn("source_month", F.col("source_month").cast("string"))
+            keys = held.join(months, "source_month", "left_semi").select(key).distinct()
+        keys.write.parquet(f"{self.folder}/keys/merge={uuid.uuid4().hex}")
+        waiting = self.spark.read.schema(f"{key} {kind}, merge string").parquet(f"{self.folder}/keys")
+        if catalog.path_exists(self.spark, f"{self.folder}/done/_SUCCESS"):
+            waiting = waiting.join(self.spark.read.parquet(f"{self.folder}/done"), "merge", "left_anti")
+        self.merges = waiting.select("merge").distinct().collect()  # this merge, and those that stopped
+        self.keys = waiting.where(F.col("merge").isin([row.merge for row in self.merges])).select(key)
+
+    def done(self) -> None:
+        """To be called once the table is stored."""
+        self.spark.createDataFrame(self.merges, "merge string").write.mode("append").parquet(f"{self.folder}/done")
 
 
 def _current(spark: SparkSession, schema: str, name: str, ddl: str) -> DataFrame:
@@ -80,11 +94,11 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
     per-session rollup and return the stored table."""
     spark = month.sparkSession
     paths = [f"{state_root}/{part}" for part in ("session_counts", "session_users", "session_products")]
-    replaced = _replaced_keys(month, paths[0], "user_session", "string")
+    replaced = _Replaced(month, paths[0], "user_session", "string")
     for ledger, path in zip(_session_ledgers(month), paths):
         _write_ledger(ledger, path)
     counts, users, products = (spark.read.parquet(p) for p in paths)
-    touched = month.where(C.valid_session()).select("user_session").union(replaced).distinct()
+    touched = month.where(C.valid_session()).select("user_session").union(replaced.keys).distinct()
 
     def mine(df: DataFrame) -> DataFrame:
         return df.join(touched, "user_session", "left_semi")
@@ -105,7 +119,9 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
            "duration_seconds bigint, n_events bigint, n_views bigint, n_carts bigint, n_purchases bigint, "
            "n_products bigint")
     kept = _current(spark, schema, name, ddl).join(touched, "user_session", "left_anti")
-    return catalog.store_table(kept.unionByName(fresh).select(*SESSION_ROLLUP_COLUMNS), schema, name)
+    stored = catalog.store_table(kept.unionByName(fresh).select(*SESSION_ROLLUP_COLUMNS), schema, name)
+    replaced.done()
+    return stored
 
 
 # --------------------------------------------------------- product dimension
@@ -141,15 +157,17 @@ def merge_product_month(month: DataFrame, state_root: str, schema: str = "marts"
     ledger = (month.where(F.col("product_id").isNotNull() & F.col("price").isNotNull()
                           & F.col("event_time").isNotNull())
               .select(source_month().alias("source_month"), "product_id", "event_time", "price").distinct())
-    replaced = _replaced_keys(month, path, "product_id", "bigint")
+    replaced = _Replaced(month, path, "product_id", "bigint")
     _write_ledger(ledger, path)
-    touched = ledger.select("product_id").union(replaced).distinct()
+    touched = ledger.select("product_id").union(replaced.keys).distinct()
     observations = (spark.read.parquet(path).join(touched, "product_id", "left_semi")
                     .select("product_id", "event_time", "price").distinct())
     fresh = _price_versions(observations)
     ddl = "product_id bigint, price double, valid_from timestamp, valid_to timestamp, is_current boolean"
     kept = _current(spark, schema, name, ddl).join(touched, "product_id", "left_anti")
-    return catalog.store_table(kept.unionByName(fresh).select(*PRODUCT_DIMENSION_COLUMNS), schema, name)
+    stored = catalog.store_table(kept.unionByName(fresh).select(*PRODUCT_DIMENSION_COLUMNS), schema, name)
+    replaced.done()
+    return stored
 
 
 def delivered_files(events: DataFrame) -> list[str]:

@@ -9,7 +9,9 @@ from pathlib import Path
 
 import pytest
 
+from clickmarts.plans import publish
 from clickmarts.sources import archives
+from tests.fixtures import golden_raw
 
 REPO = Path(__file__).resolve().parents[1]
 
@@ -62,6 +64,52 @@ def test_corrected_month_leaves_no_stale_sessions(spark, scratch_dir):
     assert [r.user_session for r in again.collect()] == ["s1"]
 
 
+@pytest.mark.parametrize("merge, key, table", [("merge_session_month", "user_session", "stopped_sessions"), ("merge_product_month", "product_id", "stopped_products")])
+def test_stopped_merge_can_be_repeated(spark, scratch_dir, monkeypatch, merge, key, table):
+    from clickmarts.plans import maintenance
+    rows = spark.createDataFrame([("s1", 1), ("s2", 2)], "user_session string, product_id long").selectExpr(
+        "timestamp '2025-10-01 10:00:00' AS event_time", "'view' AS event_type", "product_id", "1.0D AS price", "1L AS user_id",
+        "user_session", "'2025-Oct.csv' AS source_file")
+    run = getattr(maintenance, merge)
+    run(rows, f"{scratch_dir}/{table}", "marts", table)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(maintenance.catalog, "store_table", stop)
+        run(rows.limit(0).union(rows.where("product_id = 1")), f"{scratch_dir}/{table}", "marts", table)
+    again = run(rows.where("product_id = 1"), f"{scratch_dir}/{table}", "marts", table)
+    assert [r[key] for r in again.collect()] == [{"user_session": "s1", "product_id": 1}[key]]
+
+
+REOPEN = """
+import sys
+from clickmarts.session import build_session
+from clickmarts.plans import publish
+spark = build_session(extra={"spark.sql.warehouse.dir": sys.argv[1]})
+for row in publish.reopen_layers(spark).collect():
+    print("ROW", row.layer, row.table_name, row.row_count)
+print("ROW", spark.catalog.getTable("silver.silver_events").tableType)
+"""
+
+
+def test_published_layers_reopen_in_a_new_process(spark, monkeypatch):
+    published = sorted(f"ROW {r.layer} {r.table_name} {r.row_count}" for r in publish.publish_layers(golden_raw(spark)).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(publish.gold, "gold_sessions_per_user", stop)  # silver is written by then
+        publish.publish_layers(golden_raw(spark).limit(3))
+    assert sorted(f"ROW {r.layer} {r.table_name} {r.row_count}" for r in publish.relation_sizes(spark).collect()) == published
+
+    env = os.environ | {"PYTHONPATH": str(REPO), "PYSPARK_SUBMIT_ARGS": "--master local[3] pyspark-shell"}
+    done = subprocess.run([sys.executable, "-c", REOPEN, spark.conf.get("spark.sql.warehouse.dir")], env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    found = [line for line in done.stdout.splitlines() if line.startswith("ROW")]
+    assert sorted(found[:-1]) == published and found[-1] == "ROW VIEW"
+
+
 @pytest.fixture
 def archive():
     # Made-up archive: an empty member, one with damaged data, and a good one.
