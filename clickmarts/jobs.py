@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import (analytics, approximate, behaviour, cleaning, gold, graph, learning, maintenance, pricing,
-                              publish, quality, silver)
+from clickmarts.plans import (analytics, approximate, behaviour, cleaning, erasure, gold, graph, learning, maintenance,
+                              pricing, publish, quality, silver)
 from clickmarts.session import job_folder, materialize
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
@@ -257,6 +257,14 @@ def reopen_published_layers_job(spark: SparkSession, data_dir: str) -> DataFrame
     return publish.reopen_layers(spark)
 
 
+def erase_user_data_job(spark: SparkSession, data_dir: str, user_ids: tuple[int, ...] = (509999999,)) -> DataFrame:
+    """Land and publish all events, then erase the users from every layer."""
+    store = job_folder(spark, "bronze/erasure", fresh=True)
+    bronze.land_months(shop_events(spark, data_dir), store)
+    publish.publish_layers(raw_events(spark, data_dir))
+    return erasure.erase_users(spark, store, user_ids)
+
+
 # ---------------------------------------------------------------- analytics
 
 def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Version folders that this process wrote.
+_written: set[str] = set()
+
+
 def layer_root(spark: SparkSession) -> str:
     root = spark.conf.get("clickmarts.warehouse", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -47,6 +51,7 @@ def write_version(df: DataFrame, schema: str, name: str) -> str:
     """Write ``df`` as a new version of the table ``schema.name``, which no reader sees yet; returns its folder."""
     path = f"{layer_root(df.sparkSession)}/layers/{schema}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    _written.add(path)
     return path
 
 
@@ -129,6 +134,22 @@ def _register_record(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return [(row.schema, row.name) for row in relations]
 
 
+def remove_replaced_versions(spark: SparkSession) -> list[str]:
+    """Delete the versions that earlier publications named and the newest does not, as far
+    as this process wrote them; returns the folders of the others that are still there."""
+    newest = _newest_complete(spark, f"{layer_root(spark)}/publications/p-*")
+    if newest is None:
+        return []
+    current = {row.version for row in spark.read.parquet(newest).collect()}
+    records = spark.read.schema(_RECORD).parquet(f"{layer_root(spark)}/publications/p-*")
+    replaced = {row.version for row in records.select("version").distinct().collect()} - current - {None}
+    for path in replaced & _written:
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        _written.discard(path)
+    return sorted(path for path in replaced if path_exists(spark, path))
+
+
 def forget_relations(spark: SparkSession, relations: list[tuple[str, str]]) -> None:
     """Remove catalog entries, as in a session that never knew them; stored files stay."""
     for schema, name in relations:

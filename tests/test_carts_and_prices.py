@@ -1,11 +1,13 @@
-"""Abandoned carts, price changes and clean events on small hand-made events, worked out by hand."""
+"""Abandoned carts, price changes, clean events and erased users on small hand-made events, worked out by hand."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
-from clickmarts.plans import cleaning, pricing
+from clickmarts.plans import cleaning, erasure, pricing, publish
 from clickmarts.schema import LANDED_EVENT_SCHEMA
+from clickmarts.sources import bronze, catalog
 from clickmarts.streaming import carts
 from clickmarts.streaming.events import event_stream
 
@@ -57,3 +59,25 @@ def test_clean_events_have_one_spelling(spark):
     got = {(hours(r.event_time), r.event_type, r.category_code, r.brand) for r in cleaning.clean_events(frame(spark, events)).collect()}
     assert got == {(0.0, "view", "a.b", "acme"), (1.0, "view", "a.b", "Unknown"), (2.0, None, "a.b", "Unknown"), (3.0, "view", "own", "acme"),
                    (4.0, "view", "y", "acme"), (5.0, "view", None, "acme")}
+
+
+def stored_files(folder):
+    return {path.name for path in Path(folder).rglob("part-*.parquet")}
+
+
+def test_erased_users_are_in_no_stored_file(spark, scratch_dir):
+    store, root = f"{scratch_dir}/erasure", Path(catalog.layer_root(spark).removeprefix("file:"))
+    events = [event(0, "view", user=7), event(0, "view", user=7), event(0, "view", user=1), event(1, "purchase", user=None), event(2, "cart", user=7, file="2025-Nov.csv"),
+              event(3, "cart", user=2, file="2025-Dec.csv")]
+    bronze.land_months(frame(spark, events), store)
+    publish.publish_layers(frame(spark, events).drop("source_file"))
+    before, versions = stored_files(f"{store}/source_month=2025-Dec"), set((root / "layers/silver/silver_user_session").iterdir())
+    for erased in ({"2025-Oct": (2, 2), "2025-Nov": (1, 0), "2025-Dec": (0, 1)}, {"2025-Oct": (0, 2), "2025-Dec": (0, 1)}):
+        report = {r.source_month: (r.erased_rows, r.kept_rows) for r in erasure.erase_users(spark, store, [7]).collect()}
+        assert {month: counts for month, counts in report.items() if any(counts)} == erased
+    assert stored_files(f"{store}/source_month=2025-Dec") == before
+    kept = bronze.read_bronze(spark, store)
+    assert sorted((r.user_id or 0, r.event_type) for r in kept.collect()) == [(0, "purchase"), (1, "view"), (2, "cart")]
+    assert sorted(r.user_id or 0 for r in spark.table("silver.silver_user_session").collect()) == [0, 1, 2]
+    left = set((root / "layers/silver/silver_user_session").iterdir())
+    assert len(left - versions) == 1 and len(versions - left) >= 1
