@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType, StringType
 
 from clickmarts.session import materialize
 
-LONGEST_WORD = 20
+#: No label of a host name is longer; longer runs of letters are not split.
+LABEL_LETTERS = 63
 
 #: Verdict, host and path prefix.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -50,7 +51,7 @@ def fitting_rule(rules: list[tuple[str, str, str]]) -> Column:
 def word_counts(pages: DataFrame, html: str = "html") -> DataFrame:
     """Rows (word, n): how often the text of all pages has each a-z word."""
     text = F.lower(F.regexp_replace(html, r"<[^>]*>", " "))
-    words = pages.select(F.explode(F.split(text, r"[^a-z]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
+    words = pages.select(F.explode(F.split(text, r"[^a-z]+")).alias("word")).where("word <> ''")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -59,10 +60,11 @@ def split_name(name: str, costs: dict[str, float], highest: float | None = None)
     together as one unknown word, each at a cost above that of any known one.
     ``highest`` is the highest cost of all words, if ``costs`` has only some."""
     unknown = (max(costs.values(), default=0.0) if highest is None else highest) + 5.0
+    longest = max(map(len, costs), default=0)
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = [(best[end - 1][0] + unknown, end - 1)]
-        for start in range(max(0, end - LONGEST_WORD), end):
+        for start in range(max(0, end - longest), end):
             cost = costs.get(name[start:end])
             if cost is not None:
                 options.append((best[start][0] + cost, start))
@@ -88,8 +90,13 @@ def _pieces(hosts: pd.Series, paths: pd.Series) -> pd.Series:
 
 @F.pandas_udf(ArrayType(StringType()))
 def _possible_words(labels: pd.Series) -> pd.Series:
-    return pd.Series([list({run[start:end] for run in re.findall("[a-z]+", label) for start in range(len(run))
-                            for end in range(start + 1, min(start + LONGEST_WORD, len(run)) + 1)}) for label in labels], dtype=object)
+    return pd.Series([list({run[start:end] for run in re.findall("[a-z]+", label) if len(run) <= LABEL_LETTERS for start in range(len(run))
+                            for end in range(start + 1, len(run) + 1)}) for label in labels], dtype=object)
+
+
+def rule_pieces(rules: list[tuple[str, str, str]]) -> list[str]:
+    """The host labels and path words that the rules name, marked as such."""
+    return sorted({f"{kind}:{part}" for _, host, path in rules for kind, text in (("host", host), ("path", path)) for part in re.findall(r"[^\W\d_]+", text)})
 
 
 def split_labels(labels: DataFrame, counts: DataFrame) -> DataFrame:
@@ -115,7 +122,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     """Rows (page_id, host, path, rule, verdict, block_score), one per row of ``pages``.
 
     Reads columns page_id, url and html; others are ignored.  rule is NULL where
-    none fits; then the model decides, and block_score is its log odds.  NULL
+    none fits; then the model decides, and block_score is its log odds.  The rules' own
+    words are no evidence, as they would only repeat the rules.  NULL
     urls, and urls without ``://``, have an empty host and path.  Where the rules
     decide no URL at all, there is nothing to learn from and URLs are allowed.
     """
@@ -127,7 +135,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     prior = urls.agg(blocked, allowed).first()
 
     # Pieces are counted before they are split into tokens, so a common one is split once.
-    placed = urls.select("row", "found", F.explode("pieces").alias("piece"))
+    placed = urls.select("row", "found", F.explode("pieces").alias("piece")).where(~F.col("piece").isin(rule_pieces(rules)))
     pieces = materialize(placed.groupBy("piece").agg(blocked, allowed), "url_pieces")
     labels = pieces.where(F.col("piece").startswith("host:")).select(F.expr("substring(piece, 6)").alias("label"))
     split = split_labels(labels, materialize(word_counts(pages), "word_counts")).select(

@@ -3,7 +3,9 @@
 import hashlib
 import heapq
 import itertools
+import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -77,7 +79,32 @@ def test_rare_words_split_host_names_too(spark):
     urls = ["http://bread.net/"] * 3 + ["http://plum.org/fr/"] * 3 + ["http://breadbutter"]
     pages = spark.createDataFrame([(k, url, [common, common, "bread butter"][k] if k < 3 else "") for k, url in enumerate(urls)], "page_id long, url string, html string")
     last = url_filter.judge_urls(pages).where("page_id = 6").first()
-    assert last.verdict == "block" and last.block_score == pytest.approx(np.log(4 / 12) - np.log(1 / 15))
+    assert last.verdict == "block" and last.block_score == pytest.approx(np.log(4 / 6) - np.log(1 / 6))
+
+
+def test_url_model_matches_plain_counts(spark, data_root):
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet"))
+    rows = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+    words = Counter(word for r in pages.collect() for word in re.findall("[a-z]+", re.sub("<[^>]*>", " ", r.html or "").lower()))
+    costs, own = {word: math.log(words.total() / n) for word, n in words.items()}, set(url_filter.rule_pieces(url_filter.RULES))
+
+    def tokens(row):
+        pieces = [(kind, "0" if part.isdigit() else part.lower()) for kind, text in (("host", row.host), ("path", row.path)) for part in re.findall(r"[^\W\d_]+|\d+", text)]
+        pieces = [(kind, part) for kind, part in pieces if f"{kind}:{part}" not in own]
+        return [(kind, word) for kind, part in pieces for word in (url_filter.split_name(part, costs) if kind == "host" else [part])]
+
+    seen = {verdict: Counter(token for r in rows.values() if r.rule and r.verdict == verdict for token in tokens(r)) for verdict in ("block", "allow")}
+    sizes = {verdict: count.total() + len(seen["block"] | seen["allow"]) + 1 for verdict, count in seen.items()}
+    urls = Counter(r.verdict for r in rows.values() if r.rule)
+    for row in (r for r in rows.values() if not r.rule):
+        score = math.log((urls["block"] + 1) / (urls["allow"] + 1)) + sum(
+            math.log((seen["block"][token] + 1) / sizes["block"]) - math.log((seen["allow"][token] + 1) / sizes["allow"])
+            for token in tokens(row) if token in seen["block"] or token in seen["allow"])
+        assert row.block_score == pytest.approx(score, abs=1e-6) and (row.verdict == "block") == (row.block_score > 0)
+
+
+def test_long_words_split_host_names():
+    assert url_filter.split_name("internationalizationsbread", {"internationalizations": 9.0, "bread": 3.0}) == ["internationalizations", "bread"]
 
 
 def test_runs_merge_like_a_heap():
