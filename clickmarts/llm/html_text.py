@@ -7,6 +7,8 @@ marks its article as such, only siblings that score well belong to it too; elsew
 all text around it does, but for lists of links.  Navigation, adverts, notices, forms and reader
 comments are known by their tags, roles and class names and take no part.  A form,
 or a name like ``has-sidebar``, can also wrap the article; such elements do take part.
+Headings keep their place whatever their name, and so does a header beside its paragraphs.
+An empty or NULL page has no text; repeated pages give the same text again.
 """
 
 from __future__ import annotations
@@ -40,6 +42,11 @@ ASIDE_NAMES = frozenset(
     "contentinfo cookie cookies dialog disqus footer hidden login menu modal nav navbar navigation newsletter notice notification "
     "pager pagination popup promo promoted promotion related replies search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+#: Ids of surroundings that also stand inside articles.
+ASIDE_IDS = frozenset("comments disqus_thread respond".split())
+#: Elements that no name marks, and those that hold content inside an article whatever their name.
+_NEVER_NAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+_CONTENT = frozenset("table tbody thead tr td th pre blockquote figure".split())
 #: Elements that an open element of the same kind ends at, looking outward.
 _CLOSES = {"li": {"ul", "ol", "menu"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table"}, "dd": {"dl"}, "dt": {"dl"}, "option": {"select"}}
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote dd dt td th figcaption".split())
@@ -50,14 +57,16 @@ _PLAIN, _MAYBE_ASIDE, _ASIDE = range(3)
 
 
 def _aside_mark(tag: str, attributes: str, in_article: bool) -> int:
-    if tag in ASIDE and tag != "form" or tag == "header" and not in_article:
+    if tag in ASIDE and tag != "form":
         return _ASIDE
-    mark = _MAYBE_ASIDE if tag == "form" else _PLAIN
+    mark = _MAYBE_ASIDE if tag == "form" or tag == "header" and not in_article else _PLAIN
     for name, value in _MARKS.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return _ASIDE
-        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main"):
+        # Inside an article, ids are mostly written from headings, and names of tables tell their content.
+        named = not in_article or name != "id" and tag not in _CONTENT or value in ASIDE_IDS
+        if name in ("class", "id", "role") and tag not in _NEVER_NAMED and named:
             # Elementor calls every piece of a page a widget, its paragraphs too.
             parts = {part.lower() for part in _NAME_PARTS.findall(value.replace("elementor-widget", ""))}
             if parts & ASIDE_NAMES or not in_article and parts & {"header", "masthead"}:
@@ -93,6 +102,10 @@ class _Tree:
         most points, together with an h1 or nearly all text that is not in other marked
         elements: comments and lists of related articles do not.
         """
+        # A header beside paragraphs belongs to them; one beside whole parts of the page does not.
+        told = {self.parents[element] for element, _, _ in self.blocks if self.tags[element] == "p"}
+        self.maybe = [element for element in self.maybe if not (
+            self.tags[element] == "header" and self.parents[element] in told and self.tags[self.parents[element]] not in ("html", "body"))]
         marked, inside, own = set(self.maybe), [0.0] * len(self.tags), [0.0] * len(self.tags)
         for element, text, linked in self.blocks:
             inside[element] += _points(text, linked)
@@ -218,7 +231,8 @@ def main_text(page: str | None) -> str:
     best = inside if inside >= 0 else best
     chosen = {best}
     for element, parent in enumerate(tree.parents):
-        if parent == tree.parents[best] and (tree.tags[element] == "h1" or scores[element] >= max(0.2 * scores[best], 0.1)):
+        least = 0 if tree.tags[element] == "article" else 0.2 * scores[best]
+        if parent == tree.parents[best] and (tree.tags[element] == "h1" or scores[element] >= max(least, 0.1)):
             chosen.add(element)
     around = set()
     if inside < 0:  # the article may be spread over many elements, at any level

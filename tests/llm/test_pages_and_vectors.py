@@ -2,6 +2,7 @@
 
 import hashlib
 import heapq
+import html
 import itertools
 import math
 import os
@@ -55,6 +56,36 @@ def test_article_spread_over_siblings_is_kept_whole():
         "Bread", "Bare text.", "Start", "Brief.", long.strip(), long.strip(), "Next", "Oven", "Hot.", "Wait.", "End", "Eat."]
 
 
+LINE = "Flour, water, salt and time make a good loaf of bread, as bakers know."
+
+
+@pytest.mark.parametrize("body, expected", [
+    # Made-up pages: ids written from headings, a table with a telling name, and true surroundings inside the article.
+    (f"""<article><h1>Bread</h1><p>{LINE}</p><h2 id="search">Search</h2><p>{LINE}</p><h2 id="sharing-data" class="menu">Sharing</h2>
+     <section id="login"><h2>Login</h2><p>{LINE}</p></section><table class="share-price"><tr><td>12</td></tr></table>
+     <div class="share-buttons"><a href="#">Share</a></div><div id="comments"><p>Nice, thanks, really, very good.</p></div></article>""",
+     ["Bread", LINE, "Search", LINE, "Sharing", "Login", LINE, "12"]),
+    (f"<div><article><h1>One</h1>{f'<p>{LINE}</p>' * 6}</article><article><h2>Two</h2><p>Short, but whole.</p></article></div>",
+     ["One", *[LINE] * 6, "Two", "Short, but whole."]),
+    (f"<header><h1>Site</h1></header><div class='post'><header><h1>Title</h1></header><p>{LINE}</p><p>{LINE}</p></div>", ["Title", LINE, LINE])])
+def test_names_and_headers_do_not_cut_the_article(body, expected):
+    page = f"<body><nav>Menu</nav>{body}<footer>End</footer></body>"
+    assert html_text.main_text(page).split("\n") == expected
+
+
+def test_delivered_pages_give_their_article(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    pages = {r.page_id: r.html or "" for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+    texts = html_text.page_texts(spark, folder).collect()
+    assert sorted(r.page_id for r in texts) == sorted(pages)
+    for row in texts:
+        article = re.search("(?s)<article.*</article>", pages[row.page_id])
+        words = set(re.findall(r"\w+", html.unescape(article[0]))) if article else set()
+        assert row.n_chars == len(row.text) and (not article or row.text and set(re.findall(r"\w+", row.text)) <= words)
+    empty = spark.read.parquet(f"{folder}/pages.parquet").limit(0).select(html_text.extract_main_text("html"))
+    assert empty.count() == 0
+
+
 def test_host_names_split_into_likely_words():
     costs = {"bread": 3.0, "butter": 3.0, "but": 2.0, "ter": 9.0, "and": 1.0}
     assert url_filter.split_name("breadandbutter", costs) == ["bread", "and", "butter"]
