@@ -48,7 +48,8 @@ def abandoned_carts(stream: DataFrame, state: str, checkpoint: str, schema: str,
         rows = (batch.where((settles | (F.col("event_type") == "cart")) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
                             & F.col("event_time").isNotNull())
                 .select("user_id", "product_id", "event_time", settles.alias("settles"), F.to_date("event_time").alias("event_date")).distinct())
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{state}/events/batch={number}")
+        # Ranges of dates keep files few, and a busy date is still written by several tasks.
+        rows.repartitionByRange("event_date", "user_id").write.mode("overwrite").partitionBy("event_date").parquet(f"{state}/events/batch={number}")
         batch.agg(F.max("event_time").alias("latest")).write.mode("overwrite").parquet(f"{state}/latest/batch={number}")
 
         ledger = spark.read.schema(_LEDGER).parquet(f"{state}/events")
@@ -59,7 +60,7 @@ def abandoned_carts(stream: DataFrame, state: str, checkpoint: str, schema: str,
         if dates:
             near = ledger.where(F.col("event_date").isin(dates) | day_before.isin(dates))
             carts = judge_carts(near.select("user_id", "product_id", "event_time", "settles")).withColumn("cart_date", F.to_date("cart_time"))
-            (carts.where(F.col("cart_date").isin(dates)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (carts.where(F.col("cart_date").isin(dates)).repartitionByRange("cart_date", "user_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("cart_date").parquet(f"{state}/carts"))
 
     run_until_caught_up(stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
