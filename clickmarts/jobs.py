@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import (analytics, approximate, behaviour, cleaning, erasure, gold, graph, learning, maintenance,
-                              pricing, publish, quality, silver)
+from clickmarts.plans import (analytics, approximate, behaviour, cleaning, erasure, forecasting, gold, graph, learning, maintenance,
+                              pricing, publish, quality, sales_cube, silver)
 from clickmarts.session import job_folder, materialize
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
 from clickmarts.sources.tables import raw_events, read_table, shop_events
@@ -219,6 +219,10 @@ def ingest_event_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def audit_archive_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.audit_members(read_table(spark, data_dir, "event_archives"))
+
+
 def land_bronze_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.land_months(shop_events(spark, data_dir), job_folder(spark, "bronze/shop_events"))
 
@@ -436,8 +440,24 @@ def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame
     return learning.product_recommendations(shop_events(spark, data_dir))
 
 
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.demand_forecast(shop_events(spark, data_dir))
+
+
+def user_return_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.user_return_forecast(shop_events(spark, data_dir))
+
+
 # ------------------------------------------------------------ added reports
 
+def sales_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.store_table(sales_cube.sales_cube(shop_events(spark, data_dir)), "gold", "sales_cube")
+
+
+def view_to_purchase_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behaviour.view_to_purchase_delay(shop_events(spark, data_dir))
+
+
 def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_revenue(shop_events(spark, data_dir))
 

@@ -73,3 +73,25 @@ def delivery_drift_report(events: DataFrame) -> DataFrame:
     return (moved.groupBy("source_file", "column_name").agg((F.sum("moved") / 2).alias("drift"), F.count_if("is_new").alias("n_new_values"))
             .join(files.where("previous_file IS NOT NULL").select("source_file", "previous_file"), "source_file")
             .select("source_file", "column_name", "previous_file", "drift", "n_new_values"))
+
+
+def view_to_purchase_delay(events: DataFrame) -> DataFrame:
+    """First purchases of each user and product by whole days since the first view.
+
+    delay_days is NULL where nothing was viewed before the purchase; cumulative_share
+    is the part of the other purchases that came at least as soon.
+    """
+    rows = events.where("user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL")
+
+    def first(kind: str):
+        return F.min(F.when(C.is_type(kind), F.unix_micros("event_time")))
+
+    pairs = rows.groupBy("user_id", "product_id").agg(first("view").alias("viewed"), first("purchase").alias("bought")).where("bought IS NOT NULL")
+    delay = F.when(F.col("viewed") <= F.col("bought"), F.floor((F.col("bought") - F.col("viewed")) / 86_400_000_000))
+    counts = pairs.groupBy(delay.cast("bigint").alias("delay_days")).agg(F.count(F.lit(1)).alias("n_first_purchases"))
+    # One row per day of delay, so a single window over them stays small.
+    viewed = F.col("delay_days").isNotNull()
+    n = F.when(viewed, F.col("n_first_purchases"))
+    upto, everything = Window.orderBy(F.asc_nulls_first("delay_days")), Window.partitionBy()
+    share = F.when(viewed, F.sum(n).over(upto) / F.sum(n).over(everything))
+    return counts.withColumn("cumulative_share", share)

@@ -129,3 +129,57 @@ def archive_quarantine(decoded: DataFrame) -> DataFrame:
 def member_month(column: str = "member_name") -> F.Column:
     """'2026-Jan.csv' (or a path ending in it) -> '2026-Jan'."""
     return F.regexp_extract(F.col(column), r"([0-9]{4}-[A-Za-z]{3})\.csv$", 1)
+
+
+def _inspector():
+    """The inspecting function, shipped by value like the decoder."""
+
+    def _inspect_batches(batches):
+        """Arrow batches of (path, content) -> one row per archive member."""
+        import io
+        import zipfile
+        import zlib
+
+        import pyarrow as pa
+
+        damaged = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, KeyError, NotImplementedError, RuntimeError)
+
+        def condition(archive, member):
+            if not member.filename.endswith(".csv"):
+                return "ignored", None
+            try:
+                with archive.open(member) as handle:  # reading to the end also verifies the checksum
+                    lines = io.BufferedReader(handle, 1 << 20)
+                    next(lines, None)
+                    return "readable", sum(line not in (b"\n", b"\r\n") for line in lines)
+            except damaged:
+                return "damaged", None
+
+        def members(path, content):
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(content))
+            except (*damaged, TypeError):
+                return [(path, 0, None, "unreadable", None)]
+            files = [member for member in archive.infolist() if not member.is_dir()]
+            return [(path, number, member.filename, *condition(archive, member)) for number, member in enumerate(files, 1)]
+
+        types = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.int64()]
+        names = ["archive_path", "member_no", "member_name", "status", "n_events"]
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                rows = members(path, content.as_py())
+                columns = zip(*rows) if rows else [[]] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(columns, types)], names=names)
+
+    return _inspect_batches
+
+
+def audit_members(archives: DataFrame) -> DataFrame:
+    """Condition and number of events of every archive member, without loading any.
+
+    status is 'readable', 'damaged' (cannot be unpacked or fails its checksum),
+    'ignored' (not a CSV file) or, with member number 0, 'unreadable' for an archive
+    that does not open.  n_events counts the lines after the header that are not empty.
+    """
+    spread = archives.select("path", "content").repartition(max(1, archives.sparkSession.sparkContext.defaultParallelism))
+    return spread.mapInArrow(_inspector(), "archive_path string, member_no int, member_name string, status string, n_events long")
