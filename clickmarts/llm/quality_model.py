@@ -5,7 +5,8 @@ move over the text in steps of four, and each keeps its strongest answer within
 chunks of 128 bytes, which overlap by half and together cover the whole text.  A
 second layer judges every chunk.  The strongest and the mean judgements of all
 chunks give one probability.  Training and scoring are plain numpy, one text at
-a time, so memory follows the longest text and not the batch.
+a time.  Scoring takes a long text in blocks of chunks and keeps only their
+maxima and sums, so it needs little memory beyond the text itself.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 WIDTH, FILTERS, UNITS = 6, 24, 16
 #: Bytes per filter step and steps per half chunk.
 STEP, HALF = 4, 16
+#: Chunks scored at once.
+BLOCK = 4096
 #: Training documents taken of each label at most, and texts seen in training.
 SAMPLE, PASSES = 1500, 16_000
 THRESHOLD = 0.3
@@ -54,18 +57,30 @@ def _forward(weights: Weights, codes: np.ndarray) -> tuple:
     top = halves.max(axis=1)
     chunks = np.maximum(np.maximum(top[:-1], top[1:]), 0)
     judged = np.maximum(chunks @ weights["judge"] + weights["judge_bias"], 0)
-    odds = float(judged.max(axis=0) @ weights["strongest"] + judged.mean(axis=0) @ weights["mean"] + weights["bias"][0])
-    return odds, steps, halves, top, chunks, judged
+    return steps, halves, top, chunks, judged
+
+
+def _combined(weights: Weights, strongest: np.ndarray, mean: np.ndarray) -> float:
+    odds = float(strongest @ weights["strongest"] + mean @ weights["mean"] + weights["bias"][0])
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def probability(weights: Weights, text: str | None) -> float:
     """The probability that a text is good; every byte of it counts."""
-    return 1 / (1 + np.exp(-np.clip(_forward(weights, _codes(text))[0], -30, 30)))
+    codes, width = _codes(text), STEP * HALF
+    count = len(codes) // width - 1
+    strongest, total = np.zeros(UNITS, dtype=np.float32), np.zeros(UNITS)
+    for start in range(0, count, BLOCK):
+        # A chunk has two halves, and the last filter step of a half looks into the next one.
+        judged = _forward(weights, codes[start * width:(start + BLOCK + 2) * width])[-1][:BLOCK]
+        strongest = np.maximum(strongest, judged.max(axis=0))
+        total += judged.sum(axis=0, dtype=np.float64)
+    return _combined(weights, strongest, total / count)
 
 
 def _gradient(weights: Weights, codes: np.ndarray, label: float, importance: float) -> Weights:
-    odds, steps, halves, top, chunks, judged = _forward(weights, codes)
-    error = np.float32(importance * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - label))
+    steps, halves, top, chunks, judged = _forward(weights, codes)
+    error = np.float32(importance * (_combined(weights, judged.max(axis=0), judged.mean(axis=0)) - label))
     grad = {"strongest": error * judged.max(axis=0), "mean": error * judged.mean(axis=0), "bias": np.array([error], dtype=np.float32)}
     to_judged = np.tile(error * weights["mean"] / len(judged), (len(judged), 1))
     to_judged[judged.argmax(axis=0), np.arange(UNITS)] += error * weights["strongest"]

@@ -2,9 +2,9 @@
 
 Payloads that repeat are stored once; the other captures are revisit records
 that refer to the stored one.  Reading an archive gives a run of captures sorted
-by URL key and time.  The runs are merged over key ranges: each task holds the
-slices of all runs that fall in its range and merges them with a loser tree, so
-the partitions together list every URL's captures in order.
+by URL key and time.  The runs are merged over key ranges of bounded size: each
+task gets the sorted slices of all runs that fall in its range and merges them
+with a loser tree, so the partitions together list every URL's captures in order.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ from clickmarts.session import job_folder, materialize
 
 #: Smaller payloads are always stored: a revisit record would save little.
 LEAST_SHARED = 1000
-#: Records per archive file, which is read as a whole.
-FILE_RECORDS = 1000
+#: Bytes of payload below which records share a file, and how many do.  An archive is
+#: read as a whole, so a file stays near 1 GiB; larger payloads have files of their own.
+FILE_RECORDS = [(1 << 20, 1000), (1 << 25, 32), (1 << 62, 1)]
+#: Captures that one task merges, about.
+RANGE_CAPTURES = 50_000
 
 _END = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -51,8 +54,10 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", "captured_at", payload.alias("payload"), F.octet_length(payload).alias("size"), F.unhex(F.sha1(payload.cast("binary"))).alias("digest"))
-    shared = materialize(rows.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(
-        F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared_payloads")
+    payloads = materialize(rows.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(
+        F.max("page_id").alias("stored"), F.max("size").alias("size"), F.count(F.lit(1)).alias("n")), "payloads")
+    largest = payloads.agg(F.max("size")).first()[0] or 0
+    shared = materialize(payloads.where("n > 1").select("digest", "stored"), "shared_payloads")
     rows = rows.join(shared, "digest", "left").withColumn("revisit", F.expr("stored IS NOT NULL AND NOT stored <=> page_id"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}"), *_lines(("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.col("size").cast("string"))), F.lit(_END))
     body = F.when(F.col("revisit"), http).otherwise(F.concat(http, "payload"))
@@ -67,8 +72,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", F.octet_length(body).cast("string"))), F.lit(_END), body)
     # The text writer puts the two line ends that close a record after each row.
-    record = rows.select(record.alias("record"))
-    record.write.option("lineSep", _END * 2).option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    least = 0
+    for below, count in FILE_RECORDS:
+        if least <= largest:
+            chosen = rows.where((F.col("size") >= least) & (F.col("size") < below)).select(record.alias("record"))
+            chosen.write.mode("append" if least else "error").option("lineSep", _END * 2).option("maxRecordsPerFile", count).text(folder)
+        least = below
 
 
 def url_key(url: str) -> str:
@@ -159,8 +168,6 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for row, (url, time, page, archive, offset) in enumerate(zip(*(table.column(name).to_pylist() for name in ("url_key", "captured_at", "page_id", "archive", "offset")))):
         slices.setdefault(archive, []).append((_order(url, time, page), offset, row))
     runs = list(slices.values())
-    for run in runs:
-        run.sort()  # a shuffle may hand over a run's rows in blocks; they are nearly sorted
     order = [runs[run][at][2] for run, at in merge_runs(runs)]
     yield from table.take(pa.array(order)).combine_chunks().to_batches()
 
@@ -172,8 +179,10 @@ def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     runs = materialize(files.mapInArrow(_capture_runs, _CAPTURE_DDL), "capture_runs")
-    ranges = runs.repartitionByRange("url_key", "captured_at", "page_id")
-    return ranges.mapInArrow(_merge_slices, _CAPTURE_DDL)
+    order = ["url_key", "captured_at", "page_id"]
+    ranges = runs.repartitionByRange(runs.count() // RANGE_CAPTURES + 1, *order)
+    # The shuffle hands over a run's slice in blocks; Spark puts them in order, on disk if need be.
+    return ranges.sortWithinPartitions("archive", *order, "offset").mapInArrow(_merge_slices, _CAPTURE_DDL)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,22 @@ def test_archives_give_back_every_payload(spark, data_root, scratch_dir):
         (r.page_id, hashlib.sha1((r.html or "").encode()).hexdigest()) for r in pages.collect())
 
 
+def test_large_payloads_have_files_of_their_own(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(web_archive, "FILE_RECORDS", [(100, 50), (1000, 2), (1 << 62, 1)])
+    monkeypatch.setattr(web_archive, "RANGE_CAPTURES", 7)
+    made = spark.range(60).selectExpr("id AS page_id", "concat('http://a.org/', id % 9) AS url", "repeat(cast(id AS string), IF(id % 10 = 0, 2000, IF(id % 10 < 3, 200, 1))) AS html",
+                                      "timestamp '2025-01-01 00:00:00' AS captured_at").coalesce(1)
+    web_archive.write_archives(made, f"{scratch_dir}/sized")
+    got = web_archive.capture_histories(spark, f"{scratch_dir}/sized").collect()
+    files = {}
+    for r in got:
+        files.setdefault(r.archive, []).append(r.payload_bytes)
+    assert sorted(r.page_id for r in got) == list(range(60)) and [r.url_key for r in got] == sorted(r.url_key for r in got)
+    assert all(len(sizes) == 1 for sizes in files.values() if max(sizes) >= 1000) and max(map(len, files.values())) > 2
+    web_archive.write_archives(made.limit(0), f"{scratch_dir}/no-pages")
+    assert web_archive.capture_histories(spark, f"{scratch_dir}/no-pages").count() == 0
+
+
 def brute_force(vectors, every, count):
     usable = {}
     for vec_id, vector in vectors:
