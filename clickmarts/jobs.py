@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmarts.operators import checks
-from clickmarts.plans import (analytics, approximate, behaviour, cleaning, erasure, forecasting, gold, graph, learning, maintenance,
+from clickmarts.plans import (analytics, approximate, behaviour, cleaning, deliveries, erasure, forecasting, gold, graph, learning, maintenance,
                               pricing, publish, quality, sales_cube, silver)
 from clickmarts.session import job_folder, materialize
 from clickmarts.sources import archives, bronze, catalog, export_tree, text_events
@@ -261,6 +261,11 @@ def reopen_published_layers_job(spark: SparkSession, data_dir: str) -> DataFrame
     return publish.reopen_layers(spark)
 
 
+def run_monthly_deliveries_job(spark: SparkSession, data_dir: str, last_month: str = bronze.LAST_DELIVERED_MONTH) -> DataFrame:
+    """Run the monthly schedule over all delivered archives, from an empty bronze store."""
+    return deliveries.run_deliveries(read_table(spark, data_dir, "event_archives"), job_folder(spark, "bronze/deliveries", fresh=True), last_month)
+
+
 def erase_user_data_job(spark: SparkSession, data_dir: str, user_ids: tuple[int, ...] = (509999999,)) -> DataFrame:
     """Land and publish all events, then erase the users from every layer."""
     store = job_folder(spark, "bronze/erasure", fresh=True)
