@@ -8,15 +8,16 @@ Stopping a job and starting it again with the same checkpoint resumes where
 it stopped without losing or repeating rows.
 
 Jobs that must never drop a late event keep their aggregation state without a
-watermark; the state is one row per key (day, brand, or window and product),
-held in the state store and partitioned across tasks by key.  For large
+watermark; the state is one row per key (day or brand), held in the state store
+and partitioned across tasks by key.  Where keys grow with the events, each batch
+is stored on its own instead and nothing stays in memory.  For large
 state, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
 provider.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,17 +70,18 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     run_until_caught_up(writer.start())
 
 
-def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpoint: str,
-                 partition_by: str | None = None) -> None:
+def _each_batch(df: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass every new batch and its number to ``store``, which must give the same result when a batch is repeated."""
+    run_until_caught_up(df.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+                        .trigger(availableNow=True).start())
+
+
+def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpoint: str) -> None:
     """Stream ``df`` in update mode into the stored table ``schema.name``: each
     batch's updated keys replace their stored rows.
 
-    Without ``partition_by`` the (small, bounded) table is rewritten as a new
-    version per batch.  With it, the table is partitioned by that column and a
-    batch rewrites only the partitions its keys fall in: the merged rows of
-    those partitions are staged, then swapped in with dynamic partition
-    overwrite, so the cost of a batch follows the batch, not the table.
-    Replaying a batch gives the same rows, so the sink is idempotent.
+    The (small, bounded) table is rewritten as a new version per batch.  Replaying
+    a batch gives the same rows, so the sink is idempotent.
     """
     spark = df.sparkSession
 
@@ -89,31 +91,7 @@ def _upsert_sink(df: DataFrame, keys: list[str], schema: str, name: str, checkpo
         kept = stored.join(batch.select(*keys), keys, "left_anti")
         catalog.store_table(kept.unionByName(batch), schema, name)
 
-    def upsert_partitions(batch: DataFrame, batch_id: int) -> None:
-        path = f"{catalog.layer_root(spark)}/layers/{schema}/{name}/partitioned"
-        batch = batch.persist()
-        touched = batch.select(partition_by).distinct()
-        if catalog.path_exists(spark, f"{path}/_SUCCESS"):
-            stored = spark.read.parquet(path).join(touched, partition_by, "left_semi")
-            merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        staging = f"{path}/_staging/batch-{batch_id}-{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        # One writer per touched partition: a partition holds one batch's keys.
-        (spark.read.parquet(staging).repartition(partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
-        batch.unpersist()
-        if not spark.catalog.tableExists(f"{schema}.{name}"):
-            catalog.ensure_schema(spark, schema)
-            spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
-            spark.sql(f"ALTER TABLE `{schema}`.`{name}` RECOVER PARTITIONS")
-        else:
-            spark.sql(f"ALTER TABLE `{schema}`.`{name}` RECOVER PARTITIONS")
-            spark.catalog.refreshTable(f"{schema}.{name}")
-
-    sink = upsert_partitions if partition_by else upsert
-    run_until_caught_up(df.writeStream.outputMode("update").foreachBatch(sink)
+    run_until_caught_up(df.writeStream.outputMode("update").foreachBatch(upsert)
                         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -156,16 +134,25 @@ def brand_purchase_totals(stream: DataFrame, schema: str, name: str, checkpoint:
 
 
 def product_views_sliding(stream: DataFrame, schema: str, name: str, checkpoint: str) -> DataFrame:
-    """View counts per product over one-hour windows sliding every 15 minutes."""
+    """View counts per product over one-hour windows sliding every 15 minutes.
+
+    Every batch stores its own counts per quarter of an hour, beside the checkpoint; the
+    view ``schema.name`` adds them up over batches and over the four quarters of a window.
+    So no counts stay in memory between batches, and a view of a product is stored in one
+    place, not in four.
+    """
+    counts = f"{checkpoint}_quarter_counts"
     views = stream.where(C.is_type("view") & F.col("product_id").isNotNull() & F.col("event_time").isNotNull())
-    counts = (views.groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"), "product_id")
-              .agg(F.count(F.lit(1)).alias("n_views"))
-              .select(F.col("w.start").alias("window_start"), "product_id", "n_views",
-                      F.to_date(F.col("w.start")).alias("window_date")))
-    # The result grows with time; stored by window date so a batch rewrites
-    # only the dates it updates.
-    _upsert_sink(counts, ["window_start", "product_id"], schema, name, checkpoint, partition_by="window_date")
-    return stream.sparkSession.table(f"{schema}.{name}").select("window_start", "product_id", "n_views")
+
+    def count_quarters(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(F.window("event_time", "15 minutes")["start"].alias("quarter"), "product_id")
+         .agg(F.count(F.lit(1)).alias("n_views")).write.mode("overwrite").parquet(f"{counts}/batch={batch_id}"))
+
+    _each_batch(views, count_quarters, checkpoint)
+    return catalog.store_view(stream.sparkSession, schema, name, f"""
+        SELECT w.start AS window_start, product_id, sum(n_views) AS n_views
+        FROM (SELECT window(quarter, '1 hour', '15 minutes') AS w, product_id, n_views FROM parquet.`{counts}`)
+        GROUP BY w.start, product_id""")
 
 
 def watermarked_hourly_counts(stream: DataFrame, sink_path: str, checkpoint: str,

@@ -102,6 +102,13 @@ def test_sliding_views_merge_partitions_across_batches(spark, scratch_dir):
     assert len(got) == 4 * 4  # four viewed products (the NULL one is left out), four windows each
 
 
+def test_sliding_views_keep_no_counts_in_memory(spark, scratch_dir):
+    root = f"{scratch_dir}/stream_sliding_state"
+    deliver(spark, f"{root}/in", 0, "2019-Oct.csv")
+    streaming.product_views_sliding(stream_of(spark, f"{root}/in"), "streams", "test_sliding_state", f"{root}/cp")
+    assert os.path.exists(f"{root}/cp/commits/0") and not os.path.exists(f"{root}/cp/state")
+
+
 def deliver_rows(spark, folder, i, rows):
     """Deliver made-up events (time text, type) as one more file."""
     from clickmarts.schema import LANDED_EVENT_SCHEMA
