@@ -106,9 +106,24 @@ def land_event_stream(stream: DataFrame, bronze_path: str, checkpoint: str) -> D
 
 
 def dedup_event_stream(stream: DataFrame, sink_path: str, checkpoint: str) -> DataFrame:
-    """Append each distinct event (all ten columns, NULLs equal) exactly once."""
-    _file_sink(stream.dropDuplicates(), sink_path, checkpoint)
-    return stream.sparkSession.read.parquet(sink_path)
+    """Append each distinct event (all ten columns, NULLs equal) exactly once.
+
+    A batch is compared with the stored events of its own time span, so no task keeps
+    all events in memory.
+    """
+    spark = stream.sparkSession
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct()
+        if batch_id:
+            span = batch.select(F.min("event_time").cast("string"), F.max("event_time").cast("string")).first()
+            stored = spark.read.parquet(sink_path).where(F.col("batch") < batch_id)
+            near = stored.where(F.col("event_time").between(*[F.lit(edge).cast("timestamp") for edge in span]) | F.col("event_time").isNull())
+            new = batch.subtract(near.select(*batch.columns))
+        new.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+
+    _each_batch(stream, append_new, checkpoint)
+    return spark.read.parquet(sink_path).select(*stream.columns)
 
 
 # ------------------------------------------------------------- aggregations

@@ -49,6 +49,17 @@ def test_dedup_across_restarts(spark, scratch_dir):
     assert out.count() == 11
 
 
+def test_dedup_keeps_no_events_in_memory(spark, scratch_dir):
+    root = f"{scratch_dir}/stream_dedup_state"
+    deliver(spark, f"{root}/in", 0, "2019-Oct.csv")
+    deliver_rows(spark, f"{root}/in", 1, [(None, "view"), ("2026-01-01 00:00:00", "view")])
+    streaming.dedup_event_stream(stream_of(spark, f"{root}/in"), f"{root}/out", f"{root}/cp")
+    deliver_rows(spark, f"{root}/in", 2, [(None, "view"), ("2026-01-01 00:00:00", "view"), ("2026-01-01 00:00:01", "view")])
+    out = streaming.dedup_event_stream(stream_of(spark, f"{root}/in"), f"{root}/out", f"{root}/cp")
+    assert out.count() == 11 + 3  # one golden row, the row without a time and the one at midnight came twice
+    assert os.path.exists(f"{root}/cp/commits/1") and not os.path.exists(f"{root}/cp/state")
+
+
 def test_running_counts_survive_restart(spark, scratch_dir):
     root = f"{scratch_dir}/stream_counts"
     source = f"{root}/in"
