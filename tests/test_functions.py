@@ -61,3 +61,10 @@ def test_declared_tests(spark):
         ("example_second_model", "not_null"): (0, True),
     }
 
+
+def test_reading_tables_bounds_scans_but_keeps_a_sessions_own_bound(spark):
+    from clickmarts.session import ensure_utc
+    setting = "spark.sql.files.maxPartitionBytes"
+    plain, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "16m")
+    assert [ensure_utc(session).conf.get(setting) for session in (plain, chosen)] == ["32m", "16m"]
