@@ -4,6 +4,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmarts.plans import cleaning, erasure, pricing, publish
 from clickmarts.schema import LANDED_EVENT_SCHEMA
@@ -61,6 +62,18 @@ def test_clean_events_have_one_spelling(spark):
                    (4.0, "view", "y", "acme"), (5.0, "view", None, "acme")}
 
 
+def test_one_category_is_cleaned_in_many_tasks(spark):
+    events = frame(spark, [event(at, "view") for at in range(200)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = cleaning.clean_events(events).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(row["count"] for row in rows) == 200 and max(row["count"] for row in rows) < 100
+
+
 def stored_files(folder):
     return {path.name for path in Path(folder).rglob("part-*.parquet")}
 
