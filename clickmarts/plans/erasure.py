@@ -24,7 +24,7 @@ def erase_from_bronze(spark: SparkSession, bronze_path: str, user_ids: Iterable[
     """
     users = spark.createDataFrame([(user,) for user in set(user_ids)], "user_id long")
     stored = read_bronze(spark, bronze_path).withColumn("source_month", F.col("source_month").cast("string"))
-    marked = stored.join(users.withColumn("erased", F.lit(True)), "user_id", "left").withColumn("erased", F.coalesce("erased", F.lit(False)))
+    marked = stored.join(F.broadcast(users.withColumn("erased", F.lit(True))), "user_id", "left").withColumn("erased", F.coalesce("erased", F.lit(False)))
     report = materialize(marked.groupBy("source_month").agg(
         F.count_if("erased").alias("erased_rows"), F.count_if(~F.col("erased")).alias("kept_rows")), "erased_rows")
 

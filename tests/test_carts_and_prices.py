@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,12 @@ def test_one_category_is_cleaned_in_many_tasks(spark):
     assert sum(row["count"] for row in rows) == 200 and max(row["count"] for row in rows) < 100
 
 
+def test_stored_tables_are_packed_densely(spark):
+    stored = catalog.store_table(frame(spark, [event(0, "view")]).coalesce(1), "silver", "packed_events")
+    path = stored.inputFiles()[0].removeprefix("file://")
+    assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def stored_files(folder):
     return {path.name for path in Path(folder).rglob("part-*.parquet")}
 
