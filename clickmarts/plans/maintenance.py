@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clickmarts.functions import columns as C
 from clickmarts.operators.sequence import with_neighbour
+from clickmarts.session import materialize
 from clickmarts.sources import catalog
 from clickmarts.sources.bronze import source_month
 
@@ -32,6 +33,9 @@ SESSION_ROLLUP_COLUMNS = ["user_session", "n_users", "first_event_time", "last_e
                           "n_products"]
 PRODUCT_DIMENSION_COLUMNS = ["product_id", "price", "valid_from", "valid_to", "is_current"]
 
+#: As many keys as every task can hold; more are joined by a shuffle.
+_FEW_KEYS = 1_000_000
+
 
 def _write_ledger(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -74,6 +78,12 @@ def _current(spark: SparkSession, schema: str, name: str, ddl: str) -> DataFrame
     return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
 
 
+def _stored_keys(keys: DataFrame, label: str) -> DataFrame:
+    """The distinct ``keys``, stored, to be joined without moving the other side's rows if they are few."""
+    stored = materialize(keys.distinct(), label)
+    return F.broadcast(stored) if stored.count() <= _FEW_KEYS else stored
+
+
 # ------------------------------------------------------------ session rollup
 
 def _session_ledgers(month: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -97,11 +107,17 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
     replaced = _Replaced(month, paths[0], "user_session", "string")
     for ledger, path in zip(_session_ledgers(month), paths):
         _write_ledger(ledger, path)
-    counts, users, products = (spark.read.parquet(p) for p in paths)
-    touched = month.where(C.valid_session()).select("user_session").union(replaced.keys).distinct()
+    counts, users, products = (spark.read.parquet(p).withColumn("source_month", F.col("source_month").cast("string")) for p in paths)
+    months = [row.source_month for row in month.select(source_month().alias("source_month")).distinct().collect()]
+    merged = F.col("source_month").isin(months)
+
+    # Few sessions span months, so only theirs are looked up in the other months.
+    touched = counts.where(merged).select("user_session").union(replaced.keys)
+    spanning = _stored_keys(counts.where(~merged).select("user_session").join(touched, "user_session", "left_semi"), "spanning_sessions")
+    outdated = _stored_keys(spanning.union(replaced.keys), "outdated_sessions")
 
     def mine(df: DataFrame) -> DataFrame:
-        return df.join(touched, "user_session", "left_semi")
+        return df.where(merged).union(df.where(~merged).join(spanning, "user_session", "left_semi").select(df.columns))
 
     totals = mine(counts).groupBy("user_session").agg(
         F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"),
@@ -118,7 +134,7 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
     ddl = ("user_session string, n_users bigint, first_event_time timestamp, last_event_time timestamp, "
            "duration_seconds bigint, n_events bigint, n_views bigint, n_carts bigint, n_purchases bigint, "
            "n_products bigint")
-    kept = _current(spark, schema, name, ddl).join(touched, "user_session", "left_anti")
+    kept = _current(spark, schema, name, ddl).join(outdated, "user_session", "left_anti")
     stored = catalog.store_table(kept.unionByName(fresh).select(*SESSION_ROLLUP_COLUMNS), schema, name)
     replaced.done()
     return stored

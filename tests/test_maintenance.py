@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmarts.plans import analytics, maintenance
@@ -30,6 +31,22 @@ def test_session_rollup_any_order(spark, data_root, scratch_dir):
     assert collect(result, maintenance.SESSION_ROLLUP_COLUMNS) == expected
 
 
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_sessions_that_span_months(spark, scratch_dir, monkeypatch, few):
+    monkeypatch.setattr(maintenance, "_FEW_KEYS", few)
+    schema = "s string, user_id bigint, product_id bigint, h int, source_file string"
+    rows = [("a", 1, 1, 0, "2026-Jan.csv"), ("b", 1, 1, 1, "2026-Jan.csv"), ("a", 2, 1, 5, "2026-Feb.csv"), ("a", 1, 2, 6, "2026-Feb.csv"), ("c", 3, 3, 7, "2026-Feb.csv")]
+
+    def events(chosen):
+        return spark.createDataFrame(chosen, schema).select(
+            F.col("s").alias("user_session"), "user_id", "product_id", F.timestamp_seconds(F.col("h") * 3600).alias("event_time"), F.lit("view").alias("event_type"), "source_file")
+
+    state, name = f"{scratch_dir}/spanning-{few}", f"test_spanning_{few}"
+    for month in (rows[:2], rows[2:], rows[:1]):  # the corrected first month lacks session b
+        result = maintenance.merge_session_month(events(month), state, "marts", name)
+    assert sorted((r.user_session, r.n_users, r.n_products, r.n_events, r.duration_seconds) for r in result.collect()) == [("a", 2, 2, 3, 21600), ("c", 1, 1, 1, 0)]
+
+
 def test_product_dimension_any_order(spark, data_root, scratch_dir):
     events = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_events.parquet"))
     expected = collect(maintenance.product_price_dimension(events), maintenance.PRODUCT_DIMENSION_COLUMNS)
