@@ -27,7 +27,8 @@ def with_neighbour(df: DataFrame, key: str, time: str, order: list[str], name: s
     """
     row = F.struct(*order)
     step, edge = (F.lead, F.min) if following else (F.lag, F.max)
-    rows = df.withColumn(_HOUR, _hour(time))
+    # Rows that come grouped by key would stay so, a frequent key's all in one task.
+    rows = df.withColumn(_HOUR, _hour(time)).repartition(key, _HOUR)
     edges = rows.groupBy(key, _HOUR).agg(edge(row).alias(_BEYOND))
     beyond = edges.withColumn(_BEYOND, step(_BEYOND).over(Window.partitionBy(key).orderBy(_HOUR)))
     within = Window.partitionBy(key, _HOUR).orderBy(*[F.col(column).asc_nulls_first() for column in order])

@@ -143,7 +143,7 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
 # --------------------------------------------------------- product dimension
 
 def _price_versions(observations: DataFrame) -> DataFrame:
-    """Versions from distinct (product_id, event_time, price) observations:
+    """Versions from (product_id, event_time, price) observations:
     maximal runs of equal price in (time, price) order within a product."""
     linked = with_neighbour(observations, "product_id", "event_time", ["event_time", "price"], "previous")
     starts = linked.where("previous IS NULL OR previous.price <> price").select("product_id", "event_time", "price")
@@ -176,8 +176,8 @@ def merge_product_month(month: DataFrame, state_root: str, schema: str = "marts"
     replaced = _Replaced(month, path, "product_id", "bigint")
     _write_ledger(ledger, path)
     touched = ledger.select("product_id").union(replaced.keys).distinct()
-    observations = (spark.read.parquet(path).join(touched, "product_id", "left_semi")
-                    .select("product_id", "event_time", "price").distinct())
+    # Two months may hold the same observation; repeats never change a price run.
+    observations = spark.read.parquet(path).join(touched, "product_id", "left_semi").select("product_id", "event_time", "price")
     fresh = _price_versions(observations)
     ddl = "product_id bigint, price double, valid_from timestamp, valid_to timestamp, is_current boolean"
     kept = _current(spark, schema, name, ddl).join(touched, "product_id", "left_anti")

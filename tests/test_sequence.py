@@ -1,6 +1,7 @@
 """Neighbours and running sums within a key agree with one window per key."""
 
 import os
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -29,3 +30,9 @@ def test_running_sum_matches_one_window_per_key(spark, data_root):
             .groupBy("product_id", "event_time").agg(F.count(F.lit(1)).alias("n")))
     expected = rows.withColumn("upto", F.sum("n").over(Window.partitionBy("product_id").orderBy("event_time")))
     assert counted(with_running_sum(rows, "product_id", "event_time", "n", "upto").select(expected.columns)) == counted(expected)
+
+
+def test_neighbours_of_rows_grouped_by_key_are_found_hour_by_hour(spark):
+    rows = spark.range(10).select((F.col("id") % 2).alias("k"), F.timestamp_seconds(F.col("id") * 3600).alias("t")).repartition("k")
+    plan = with_neighbour(rows, "k", "t", ["t"], "previous")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[k#\d+L?, _cm_hour#\d+L?\]", plan), plan
