price_change_effect: move only events of products whose price varies

Symptom: the report shuffled 622 MB for 0.09 GB of events.
Evidence: every event was shuffled by product to look for price changes, then again to count demand, though a product with one price has no change. Neighbours within a key also read and moved their rows twice, because Spark filtered NULL hours on one side of a join only and so could not reuse the exchange.
Fix: find the products with more than one price by a small aggregate and keep only their events. Store the price changes once, as both sides of the demand count need them. Drop rows without key or time before neighbours are looked up, so that both sides share one exchange.
Effect: at 1 GB of input CPU 1247 -> 423 s, shuffle 6.64 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.99 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1141 -> 210 MB; at 6 GB of input CPU 6597 -> 1369 s, shuffle 41.31 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 5.93 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 1512 -> 841 s, shuffle 8.45 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.04 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1074 -> 642 MB.

@@ -8,14 +8,19 @@ window carries it on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _HOUR, _NEAR, _BEYOND = "_cm_hour", "_cm_near", "_cm_beyond"
 
 
-def _hour(time: str) -> Column:
-    return F.floor(F.unix_seconds(time) / 3600)
+def _with_hour(df: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows with their hour, without NULLs.
+
+    The join on key and hour drops NULLs in any case.  Dropped here, Spark need not filter
+    them on one side of it only, which would make it read and move the rows once for each side.
+    """
+    return df.withColumn(_HOUR, F.floor(F.unix_seconds(time) / 3600)).where(F.col(key).isNotNull() & F.col(_HOUR).isNotNull())
 
 
 def with_neighbour(df: DataFrame, key: str, time: str, order: list[str], name: str, following: bool = False) -> DataFrame:
@@ -28,7 +33,7 @@ def with_neighbour(df: DataFrame, key: str, time: str, order: list[str], name: s
     row = F.struct(*order)
     step, edge = (F.lead, F.min) if following else (F.lag, F.max)
     # Rows that come grouped by key would stay so, a frequent key's all in one task.
-    rows = df.withColumn(_HOUR, _hour(time)).repartition(key, _HOUR)
+    rows = _with_hour(df, key, time).repartition(key, _HOUR)
     edges = rows.groupBy(key, _HOUR).agg(edge(row).alias(_BEYOND))
     beyond = edges.withColumn(_BEYOND, step(_BEYOND).over(Window.partitionBy(key).orderBy(_HOUR)))
     within = Window.partitionBy(key, _HOUR).orderBy(*[F.col(column).asc_nulls_first() for column in order])
@@ -41,7 +46,7 @@ def with_running_sum(df: DataFrame, key: str, time: str, value: str, name: str)
 
     ``key`` and ``time`` must not be NULL.
     """
-    rows = df.withColumn(_HOUR, _hour(time))
+    rows = _with_hour(df, key, time)
     totals = rows.groupBy(key, _HOUR).agg(F.sum(value).alias(_BEYOND))
     before = F.sum(_BEYOND).over(Window.partitionBy(key).orderBy(_HOUR)) - F.col(_BEYOND)
     within = F.sum(value).over(Window.partitionBy(key, _HOUR).orderBy(time))

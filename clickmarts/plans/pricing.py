@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmarts.operators.ranges import with_count_before
 from clickmarts.operators.sequence import with_neighbour
+from clickmarts.session import materialize
 
 KINDS = ["view", "purchase"]
 
@@ -29,7 +30,11 @@ def price_change_effect(events: DataFrame, days: int = 14) -> DataFrame:
     Days have 24 hours.  The time of the change belongs to the days after it.  An event
     counts for every change that is near enough, whatever its own price.
     """
-    changes = price_changes(events)
+    # Events of products that only ever had one price can be in no result, so they are not moved.
+    prices = events.groupBy("product_id").agg(F.min("price").alias("lowest"), F.max("price").alias("highest"))
+    varying = materialize(prices.where("lowest <> highest").select("product_id"), "varying_products")
+    events = events.join(varying, "product_id", "left_semi")
+    changes = materialize(price_changes(events), "price_changes")
     span = F.expr(f"INTERVAL '{24 * days}' HOUR")
     edges = F.array(*[F.struct(F.lit(edge).alias("edge"), at.alias("at")) for edge, at in enumerate(
         [F.col("changed_at") - span, F.col("changed_at"), F.col("changed_at") + span])])

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickmarts.operators.sequence import with_neighbour
 from clickmarts.plans import cleaning, erasure, pricing, publish
 from clickmarts.schema import LANDED_EVENT_SCHEMA
 from clickmarts.sources import bronze, catalog
@@ -38,6 +39,20 @@ def test_price_changes_count_overlapping_windows(spark):
     assert got == {(1, 48.0): (5.0, 4.0, 2, 0, 3, 1), (1, 96.0): (4.0, 5.0, 4, 1, 2, 0)}
 
 
+def test_only_products_with_several_prices_are_followed(spark, monkeypatch):
+    followed = []
+
+    def follow(rows, *args):
+        followed.append({r.product_id for r in rows.select("product_id").distinct().collect()})
+        return with_neighbour(rows, *args)
+    monkeypatch.setattr(pricing, "with_neighbour", follow)
+    events = [event(0, "view", price=5.0), event(1, "view", price=6.0), event(0, "view", product=2), event(1, "view", product=2), event(1, "view", product=2),
+              event(0, "view", product=3, price=None), event(0, "view", product=None, price=5.0), event(1, "view", product=None, price=6.0)]
+    assert [(r.product_id, r.views_before, r.views_after) for r in pricing.price_change_effect(frame(spark, events)).collect()] == [(1, 1, 1)]
+    assert followed == [{1}]
+    assert pricing.price_change_effect(frame(spark, [])).count() == 0
+
+
 CART_FILES = [
     [event(0, "cart"), event(0, "cart"), event(5, "cart", product=2), event(6, "cart", product=3)],
     [event(29, "purchase", product=2), event(30.001, "remove_from_cart", product=3), event(1, "purchase", user=2)],
