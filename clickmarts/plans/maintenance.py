upsert_product_dimension: read each delivered month's prices once

Symptom: merging seven months of 4.7 million events read 77.0 million rows.
Evidence: the month was scanned and reduced to distinct prices again to find the products it touches, and the whole ledger was read and shuffled to find the products of the month being replaced. Looking up the neighbour of a price also read the ledger twice.
Fix: take the touched products from the ledger just stored, and store them once. Read only the replaced months of the ledger. merge_session_rollup gets the same narrower read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2054 -> 1649 s, shuffle 15.07 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 2.76 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 538 -> 369 MB; at 6 GB of input CPU 8538 -> 6177 s, shuffle 90.09 -> 52.04 GB, spill 0.42 -> 0.21 GB, read 30.75 -> 15.34 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2003 -> 1758 s, shuffle 15.82 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 2.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -42,21 +42,25 @@ def _write_ledger(df: DataFrame, path: str) -> None:
      .partitionBy("source_month").parquet(path))
 
 
+def _months(month: DataFrame) -> list[str]:
+    """The delivered months of these rows, usually one."""
+    return [row.source_month for row in month.select(source_month().alias("source_month")).distinct().collect()]
+
+
 class _Replaced:
-    """Keys that the ledger holds for the months that ``month`` replaces.
+    """Keys that the ledger holds for the ``months`` that a merge replaces.
 
     A corrected month may lack some of them, and their stored results must be worked out
     again too.  They are stored before the ledger changes and count until the table is
     stored, so a merge that stopped in between can be repeated.
     """
 
-    def __init__(self, month: DataFrame, ledger: str, key: str, kind: str):
-        self.spark, self.folder = month.sparkSession, f"{ledger}_replaced"
+    def __init__(self, spark: SparkSession, months: list[str], ledger: str, key: str, kind: str):
+        self.spark, self.folder = spark, f"{ledger}_replaced"
         keys = self.spark.createDataFrame([], f"{key} {kind}")
         if catalog.path_exists(self.spark, ledger):
-            months = month.select(source_month().alias("source_month")).distinct()
-            held = self.spark.read.parquet(ledger).withColumn("source_month", F.col("source_month").cast("string"))
-            keys = held.join(months, "source_month", "left_semi").select(key).distinct()
+            held = self.spark.read.parquet(ledger)
+            keys = held.where(F.col("source_month").cast("string").isin(months)).select(key).distinct()
         keys.write.parquet(f"{self.folder}/keys/merge={uuid.uuid4().hex}")
         waiting = self.spark.read.schema(f"{key} {kind}, merge string").parquet(f"{self.folder}/keys")
         if catalog.path_exists(self.spark, f"{self.folder}/done/_SUCCESS"):
@@ -104,11 +108,11 @@ def merge_session_month(month: DataFrame, state_root: str, schema: str = "marts"
     per-session rollup and return the stored table."""
     spark = month.sparkSession
     paths = [f"{state_root}/{part}" for part in ("session_counts", "session_users", "session_products")]
-    replaced = _Replaced(month, paths[0], "user_session", "string")
+    months = _months(month)
+    replaced = _Replaced(spark, months, paths[0], "user_session", "string")
     for ledger, path in zip(_session_ledgers(month), paths):
         _write_ledger(ledger, path)
     counts, users, products = (spark.read.parquet(p).withColumn("source_month", F.col("source_month").cast("string")) for p in paths)
-    months = [row.source_month for row in month.select(source_month().alias("source_month")).distinct().collect()]
     merged = F.col("source_month").isin(months)
 
     # Few sessions span months, so only theirs are looked up in the other months.
@@ -173,11 +177,14 @@ def merge_product_month(month: DataFrame, state_root: str, schema: str = "marts"
     ledger = (month.where(F.col("product_id").isNotNull() & F.col("price").isNotNull()
                           & F.col("event_time").isNotNull())
               .select(source_month().alias("source_month"), "product_id", "event_time", "price").distinct())
-    replaced = _Replaced(month, path, "product_id", "bigint")
+    months = _months(month)
+    replaced = _Replaced(spark, months, path, "product_id", "bigint")
     _write_ledger(ledger, path)
-    touched = ledger.select("product_id").union(replaced.keys).distinct()
+    stored_ledger = spark.read.parquet(path)
+    merged = F.coalesce(F.col("source_month").cast("string"), F.lit("")).isin([name or "" for name in months])  # an empty name is stored as NULL
+    touched = materialize(stored_ledger.where(merged).select("product_id").union(replaced.keys).distinct(), "touched_products")
     # Two months may hold the same observation; repeats never change a price run.
-    observations = spark.read.parquet(path).join(touched, "product_id", "left_semi").select("product_id", "event_time", "price")
+    observations = stored_ledger.join(touched, "product_id", "left_semi").select("product_id", "event_time", "price")
     fresh = _price_versions(observations)
     ddl = "product_id bigint, price double, valid_from timestamp, valid_to timestamp, is_current boolean"
     kept = _current(spark, schema, name, ddl).join(touched, "product_id", "left_anti")

@@ -58,6 +58,22 @@ def test_product_dimension_any_order(spark, data_root, scratch_dir):
     assert collect(result, maintenance.PRODUCT_DIMENSION_COLUMNS) == expected
 
 
+def test_a_month_is_read_once_for_its_prices(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    rows = spark.createDataFrame([(1, 5.0), (1, 5.0), (2, None), (None, 1.0)], "product_id long, price double").select(
+        "product_id", "price", F.timestamp_seconds(F.lit(0)).alias("event_time"), F.lit("2026-Jan.csv").alias("source_file"))
+    for _ in range(2):  # the second merge replaces the first
+        before = read.value
+        result = maintenance.merge_product_month(rows.mapInArrow(tally, rows.schema), f"{scratch_dir}/read_once", "marts", "read_once")
+        assert [(r.product_id, r.price, r.is_current) for r in result.collect()] == [(1, 5.0, True)]
+        assert read.value - before == 2 * rows.count()  # for the name of the month, and for its prices
+
+
 def test_price_versions_split_on_returning_price(spark):
     rows = [(1, "2026-01-01 00:00:00", 5.0), (1, "2026-01-02 00:00:00", 5.0), (1, "2026-01-03 00:00:00", 6.0),
             (1, "2026-01-04 00:00:00", 5.0), (2, "2026-01-01 00:00:00", 1.0), (2, "2026-01-01 00:00:00", 2.0)]
